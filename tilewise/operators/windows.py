@@ -49,9 +49,10 @@ def distinct_per_window(df: DataFrame, keys: list[str], id_col: str = "id", t_ms
     if df.isStreaming:
         length, slide = window_spec(length_ms, slide_ms)
         ts = F.timestamp_millis(F.col(t_ms))
-        agg = (df.withColumn("_event_time", ts)
-               .withWatermark("_event_time", f"{watermark_ms} milliseconds")
-               .groupBy(F.window("_event_time", length, slide).alias("_w"), *keys)
+        timed = df.withColumn("_event_time", ts)
+        if watermark_ms is not None:
+            timed = timed.withWatermark("_event_time", f"{watermark_ms} milliseconds")
+        agg = (timed.groupBy(F.window("_event_time", length, slide).alias("_w"), *keys)
                .agg(F.size(F.collect_set(id_col)).cast("long").alias(out)))
         return agg.select(*keys, F.unix_millis(F.col("_w.end")).alias("timestamp"), out)
     expanded = window_ends(df.select(*keys, id_col, t_ms), t_ms, length_ms, slide_ms)
@@ -96,9 +97,10 @@ def filled_tiles(reports: DataFrame, zoom: int = 23, length_ms: int = 4000, slid
     used = _used_tiles(reports, zoom, t_col)
     if used.isStreaming:
         length, slide = window_spec(length_ms, slide_ms)
-        agg = (used.withColumn("_event_time", F.timestamp_millis("t_ms"))
-               .withWatermark("_event_time", f"{watermark_ms} milliseconds")
-               .groupBy(F.window("_event_time", length, slide).alias("_w"))
+        timed = used.withColumn("_event_time", F.timestamp_millis("t_ms"))
+        if watermark_ms is not None:
+            timed = timed.withWatermark("_event_time", f"{watermark_ms} milliseconds")
+        agg = (timed.groupBy(F.window("_event_time", length, slide).alias("_w"))
                .agg(F.collect_set("tile_code").alias("_codes")))
         return agg.select(
             F.array_sort(F.transform("_codes", lambda c: tf.quadkey_from_code(c, zoom))).alias("set"),

@@ -20,9 +20,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(tables_dir, name))
 
 
-def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a landed table folder as a stream of files (fixed schema)."""
-    reader = spark.readStream.schema(schemas.TABLES[name])
+def is_directory(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, asked of the path's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.getFileStatus(hpath).isDirectory()
+
+
+def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):
+    """A file-stream reader over ``path``.
+
+    A folder is streamed as is; a single file is streamed from its folder with a
+    name filter, since file streams watch folders.
+    """
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(tables_dir, name))
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    parent, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(parent)
+
+
+def read_table_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a landed table as a stream of its files (fixed schema)."""
+    return stream_source(spark, table_path(tables_dir, name), schemas.TABLES[name], max_files_per_trigger)

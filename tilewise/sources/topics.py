@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tilewise.functions.timefn import epoch_ms
 from tilewise.schemas import REPORT_MESSAGES
+from tilewise.sources.tables import stream_source
 
 TOPIC_COLUMNS = ("partition", "msg_offset", "value", "arrival_ms", "arrival_time")
 
@@ -25,19 +26,12 @@ def _shape(df: DataFrame) -> DataFrame:
     return df.select("partition", "msg_offset", "value", epoch_ms("arrival_time").alias("arrival_ms"), "arrival_time")
 
 
-def read_log(spark: SparkSession, log_path: str, stream: bool = False, max_files_per_trigger: int | None = None,
-             file_name: str | None = None) -> DataFrame:
-    """Read a landed message log (a Parquet file or folder), as a batch or a stream.
-
-    ``file_name`` restricts a folder to one file name (for logs kept beside
-    other tables).
-    """
-    reader = (spark.readStream if stream else spark.read).schema(REPORT_MESSAGES)
-    if file_name:
-        reader = reader.option("pathGlobFilter", file_name)
-    if stream and max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(log_path)
+def read_log(spark: SparkSession, log_path: str, stream: bool = False,
+             max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read a landed message log (a Parquet file or folder), as a batch or a stream."""
+    if stream:
+        return stream_source(spark, log_path, REPORT_MESSAGES, max_files_per_trigger)
+    return spark.read.schema(REPORT_MESSAGES).parquet(log_path)
 
 
 def select_topic(log: DataFrame, topic: str) -> DataFrame:
@@ -50,10 +44,9 @@ def select_topic(log: DataFrame, topic: str) -> DataFrame:
     return _shape(one_topic.dropDuplicates(["partition", "msg_offset"]))
 
 
-def read_topic(spark: SparkSession, log_path: str, topic: str, stream: bool = False,
-               file_name: str | None = None) -> DataFrame:
+def read_topic(spark: SparkSession, log_path: str, topic: str, stream: bool = False) -> DataFrame:
     """Subscribe to ``topic`` of a landed log, each message exactly once."""
-    return select_topic(read_log(spark, log_path, stream, file_name=file_name), topic)
+    return select_topic(read_log(spark, log_path, stream), topic)
 
 
 def kafka_options(bootstrap_servers: str, topic: str, group: str, starting_offsets: str = "latest") -> dict:
