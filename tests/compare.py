@@ -10,12 +10,12 @@ import pandas as pd
 
 
 def _norm_value(v):
-    if v is None:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 6)
+        return v
     if isinstance(v, (list, tuple)):
         return tuple(_norm_value(x) for x in v)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
@@ -31,12 +31,21 @@ def _norm_value(v):
     return v
 
 
+def _sort_key(row):
+    return repr(tuple(round(v, 3) if isinstance(v, float) else v for v in row))
+
+
 def normalise(pdf: pd.DataFrame) -> list[tuple]:
-    rows = []
-    for rec in pdf.itertuples(index=False, name=None):
-        rows.append(tuple(_norm_value(v) if not (isinstance(v, float) and pd.isna(v) and not math.isnan(v)) else None
-                          for v in rec))
-    return sorted(rows, key=repr)
+    rows = [tuple(_norm_value(v) for v in rec) for rec in pdf.itertuples(index=False, name=None)]
+    return sorted(rows, key=_sort_key)
+
+
+def _same(x, y) -> bool:
+    if isinstance(x, float) and isinstance(y, float):
+        return math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(x, tuple) and isinstance(y, tuple):
+        return len(x) == len(y) and all(_same(a, b) for a, b in zip(x, y))
+    return x == y
 
 
 def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
@@ -45,11 +54,13 @@ def duckdb_frame(sql: str, tables_dir: str) -> pd.DataFrame:
     for f in os.listdir(tables_dir):
         if f.endswith(".parquet"):
             con.execute(f"CREATE VIEW {f[:-8]} AS SELECT * FROM read_parquet('{os.path.join(tables_dir, f)}')")
-    return con.execute(sql).df()
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return pd.DataFrame(cur.fetchall(), columns=cols, dtype=object)
 
 
 def spark_frame(df) -> pd.DataFrame:
-    return pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns)
+    return pd.DataFrame([tuple(r) for r in df.collect()], columns=df.columns, dtype=object)
 
 
 def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, columns=None):
@@ -58,4 +69,4 @@ def assert_same_rows(actual: pd.DataFrame, expected: pd.DataFrame, columns=None)
     e = normalise(expected[columns])
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"first difference: {x} != {y}"
+        assert _same(x, y), f"first difference: {x} != {y}"

@@ -37,9 +37,11 @@ def with_time_ms(df: DataFrame, ts: str = "arrival_time", out: str = "t_ms") ->
 
 def with_tile_xy(df: DataFrame, zoom: int = 23, lat: str = "latitude", lon: str = "longitude",
                  edges: str = "wrap", x_col: str = "tile_x", y_col: str = "tile_y") -> DataFrame:
-    """Add the tile column and row of each point at ``zoom``."""
+    """Add the tile column and row of each point at ``zoom`` (both null unless both coordinates are usable)."""
     tf.check_zoom(zoom)
-    return df.withColumns({x_col: tf.tile_x(lon, zoom, edges), y_col: tf.tile_y(lat, zoom, edges)})
+    ok = tf.usable_point(lat, lon)
+    return df.withColumns({x_col: F.when(ok, tf.tile_x(lon, zoom, edges)),
+                           y_col: F.when(ok, tf.tile_y(lat, zoom, edges))})
 
 
 def with_tile_code(df: DataFrame, zoom: int = 23, lat: str = "latitude", lon: str = "longitude",
