@@ -29,25 +29,6 @@ MAX_LONGITUDE = 180.0
 # Largest zoom whose tile columns fit the 32-bit arithmetic of the key format.
 MAX_ZOOM = 30
 
-# Bit masks that spread a 32-bit value into the even bits of a 64-bit value.
-SPREAD_STEPS = (
-    (16, 0x0000FFFF0000FFFF),
-    (8, 0x00FF00FF00FF00FF),
-    (4, 0x0F0F0F0F0F0F0F0F),
-    (2, 0x3333333333333333),
-    (1, 0x5555555555555555),
-)
-
-# The same masks, undone in reverse to gather the even bits back together.
-COMPACT_STEPS = (
-    (1, 0x3333333333333333),
-    (2, 0x0F0F0F0F0F0F0F0F),
-    (4, 0x00FF00FF00FF00FF),
-    (8, 0x0000FFFF0000FFFF),
-    (16, 0x00000000FFFFFFFF),
-)
-
-
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -125,31 +106,57 @@ def tile_y(lat, zoom, edges: str = "wrap") -> Column:
     return fit_to_grid(raw_tile_y(lat, zoom), zoom, edges)
 
 
+# Byte lookup tables, built by rule: SPREAD_BYTE[b] moves bit i of b to bit
+# 2i; EVEN_BITS_BYTE[b] gathers bits 0, 2, 4, 6 of b into bits 0-3.
+SPREAD_BYTE = [sum(((b >> i) & 1) << (2 * i) for i in range(8)) for b in range(256)]
+EVEN_BITS_BYTE = [sum(((b >> (2 * i)) & 1) << i for i in range(4)) for b in range(256)]
+
+
+def _table(values) -> Column:
+    return F.array(*[F.lit(v).cast("long") for v in values])
+
+
 def spread_bits(v) -> Column:
-    """Move bit ``i`` of a non-negative long below 2^32 to bit ``2i``."""
+    """Move bit ``i`` of a non-negative long below 2^32 to bit ``2i``.
+
+    Uses one lookup per byte, so the input is referenced a fixed number of
+    times and the expression stays small when the optimizer inlines it.
+    """
     v = _col(v).cast("long")
-    for shift, mask in SPREAD_STEPS:
-        v = F.shiftleft(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
-    return v
+    table = _table(SPREAD_BYTE)
+    out = None
+    for k in range(4):
+        part = F.shiftleft(F.get(table, F.shiftright(v, 8 * k).bitwiseAND(F.lit(255)).cast("int")), 16 * k)
+        out = part if out is None else out.bitwiseOR(part)
+    return out
 
 
 def compact_bits(v) -> Column:
     """Inverse of :func:`spread_bits`: gather the even bits of a long."""
-    v = _col(v).cast("long").bitwiseAND(F.lit(0x5555555555555555))
-    for shift, mask in COMPACT_STEPS:
-        v = F.shiftright(v, shift).bitwiseOR(v).bitwiseAND(F.lit(mask))
-    return v
+    v = _col(v).cast("long")
+    table = _table(EVEN_BITS_BYTE)
+    out = None
+    for k in range(8):
+        part = F.shiftleft(F.get(table, F.shiftright(v, 8 * k).bitwiseAND(F.lit(255)).cast("int")), 4 * k)
+        out = part if out is None else out.bitwiseOR(part)
+    return out
 
 
 def morton(x, y) -> Column:
-    """Interleave ``x`` into even and ``y`` into odd bits.
-
-    ``x`` and ``y`` should be plain columns (project them first) so that the
-    bit spreading does not repeat the projection arithmetic.
-    """
+    """Interleave ``x`` into even and ``y`` into odd bits (the tile's Morton code)."""
     return spread_bits(x).bitwiseOR(F.shiftleft(spread_bits(y), 1))
 
 
+def code_x(code) -> Column:
+    """Tile column of a Morton code."""
+    return compact_bits(code)
+
+
+def code_y(code) -> Column:
+    """Tile row of a Morton code."""
+    return compact_bits(F.shiftright(_col(code), 1))
+
+
 def quadkey_from_code(code, zoom) -> Column:
     """Render a Morton code as a ``zoom``-digit base-4 quadkey (leading zeros kept).
 

@@ -52,16 +52,8 @@ def with_tile_code(df: DataFrame, zoom: int = 23, lat: str = "latitude", lon: st
 
 
 def with_morton(df: DataFrame, x: str, y: str, out: str) -> DataFrame:
-    """Add the Morton code of columns ``x`` and ``y``.
-
-    The bit spreading runs as a few narrow projections, one per step, so each
-    step reads plain columns and the whole chain stays in one codegen stage.
-    """
-    sx, sy = f"_{out}_sx", f"_{out}_sy"
-    df = df.withColumns({sx: F.col(x).cast("long"), sy: F.col(y).cast("long")})
-    for shift, mask in tf.SPREAD_STEPS:
-        df = df.withColumns({c: F.shiftleft(c, shift).bitwiseOR(F.col(c)).bitwiseAND(F.lit(mask)) for c in (sx, sy)})
-    return df.withColumn(out, F.col(sx).bitwiseOR(F.shiftleft(sy, 1))).drop(sx, sy)
+    """Add the Morton code of columns ``x`` and ``y``."""
+    return df.withColumn(out, tf.morton(x, y))
 
 
 def with_quadkey(df: DataFrame, zoom: int = 23, lat: str = "latitude", lon: str = "longitude",

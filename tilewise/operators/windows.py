@@ -205,3 +205,17 @@ def hot_tiles_top_k(reports: DataFrame, zoom: int = 18, k: int = 10, length_ms:
     w = Window.partitionBy("timestamp").orderBy(F.col("value").desc(), F.col("tile").asc())
     ranked = counts.withColumn("rank", F.row_number().over(w))
     return ranked.filter(F.col("rank") <= k).select("timestamp", "rank", "tile", "value")
+
+
+def approx_count_per_tile(reports: DataFrame, zoom: int = 23, length_ms: int = 20000, slide_ms: int = 2000,
+                          rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog estimate of distinct vehicles per tile and window.
+
+    Same (tile, window) rows as :func:`count_per_tile`; each group keeps a
+    fixed-size sketch instead of its id set, so state stays bounded however
+    many vehicles pass.
+    """
+    used = _used_tiles(reports, zoom)
+    expanded = window_ends(used, "t_ms", length_ms, slide_ms)
+    agg = expanded.groupBy("tile_code", "timestamp").agg(F.approx_count_distinct("id", rsd).cast("double").alias("value"))
+    return agg.select(tf.quadkey_from_code("tile_code", zoom).alias("tile"), "timestamp", "value")
