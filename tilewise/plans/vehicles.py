@@ -111,3 +111,16 @@ def approx_vehicles_per_route(spark: SparkSession, tables_dir: str) -> DataFrame
 def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of report age per hour."""
     return fleet_op.arrival_lag_quantiles(_reports(spark, tables_dir))
+
+
+def predictability_model(spark: SparkSession, tables_dir: str, train_until: str = "2026-05-04 08:00:00",
+                         score_from: str = "2026-05-04 08:00:00", score_until: str = "2026-05-04 09:00:00") -> DataFrame:
+    """Scores reports of the last hour by their chance of being flagged not predictable.
+
+    The model is trained on earlier reports and saved under the checkpoint folder.
+    """
+    from tilewise.operators import model
+    from tilewise.session import scratch_path
+    return model.train_and_score(_reports(spark, tables_dir), read_table(spark, tables_dir, "routes"),
+                                 train_until, score_from, score_until,
+                                 model_path=scratch_path(spark, "predictability_model"))

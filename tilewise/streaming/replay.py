@@ -199,3 +199,21 @@ def batch_row_counts(spark: SparkSession, tables_dir: str, name: str = "enrich")
     reports = distinct_reports(read_table(spark, tables_dir, "position_reports").select("report_id", "partition",
                                                                                          "arrival_time"))
     return _batch_row_counts(reports, name)
+
+
+def job_launcher(spark: SparkSession, tables_dir: str, job: str = "count_per_tile") -> DataFrame:
+    """Start a named job through the launcher over the landed log; returns what it published.
+
+    For ``count_per_tile`` this is the latest count per ``(tile, timestamp)``.
+    """
+    from tilewise.streaming.launcher import JobConfig, start_job
+    base = scratch_path(spark, "job_launcher")
+    cfg = JobConfig(job, source=_log_path(tables_dir), out=f"{base}/out", state=base, strict=False, trigger=ONCE)
+    _run(*start_job(spark, cfg))
+    if job == "count_per_tile":
+        return _latest_counts(spark, f"{base}/out")
+    if job in ("enrich", "filled_tiles"):
+        return spark.read.parquet(f"{base}/out").select("partition", "msg_offset", "value")
+    if job == "save_vehicle_events":
+        return jobs.read_stored_events(spark, f"{base}/out")
+    return jobs.read_stored_counts(spark, f"{base}/out")
