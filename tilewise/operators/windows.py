@@ -6,11 +6,13 @@ row is expanded into its window ends with ``explode(sequence(...))`` and then
 aggregated; Spark plans an exact distinct count with map-side de-duplication
 of ``(key, end, id)`` and a single shuffle on ``(key, end)``. On streaming
 input the same operators use ``F.window`` with a watermark, so state expires.
+Exact distinct counts on batches avoid a distinct aggregation altogether (see
+:func:`distinct_per_window`).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tilewise.functions import tiles as tf
@@ -37,15 +39,30 @@ def window_ends(df: DataFrame, t_ms: str = "t_ms", length_ms: int = 20000, slide
             .withColumn(out, F.col(out) * F.lit(slide_ms)))
 
 
+# Slots per ordering group in the batch distinct count: one day of 2 s slots.
+GROUP_SLOTS = 43200
+
+
 def distinct_per_window(df: DataFrame, keys: list[str], id_col: str = "id", t_ms: str = "t_ms",
                         length_ms: int = 20000, slide_ms: int = 2000, out: str = "value",
-                        watermark_ms: int = 2000) -> DataFrame:
+                        watermark_ms: int | None = 2000, group_slots: int = GROUP_SLOTS) -> DataFrame:
     """Exact number of distinct ``id_col`` per key and window.
 
     Returns ``keys..., timestamp (window end ms), out``. Groups without rows
-    give no row. Batch input uses a single shuffle; streaming input keeps one
-    id set per open window and expires windows after ``watermark_ms``.
+    give no row.
+
+    On a batch the count needs no distinct aggregation. Rows are reduced to
+    distinct ``(key, id, slot)`` (combined map-side), and each such slot emits
+    only the window ends that the same id's previous slot in the same key did
+    not already cover, so a plain ``count(*)`` per ``(key, end)`` is exact. The
+    previous slot comes from a window ordered within ``(key, id, day)``; the
+    last few slots of each day are copied into the next day's group as
+    context, so the result stays exact while no group outgrows a day of slots.
+
+    On a stream, one id set is kept per open window and windows expire after
+    ``watermark_ms`` (``None``: never, so late rows still count).
     """
+    k = check_window(length_ms, slide_ms)
     if df.isStreaming:
         length, slide = window_spec(length_ms, slide_ms)
         ts = F.timestamp_millis(F.col(t_ms))
@@ -55,8 +72,21 @@ def distinct_per_window(df: DataFrame, keys: list[str], id_col: str = "id", t_ms
         agg = (timed.groupBy(F.window("_event_time", length, slide).alias("_w"), *keys)
                .agg(F.size(F.collect_set(id_col)).cast("long").alias(out)))
         return agg.select(*keys, F.unix_millis(F.col("_w.end")).alias("timestamp"), out)
-    expanded = window_ends(df.select(*keys, id_col, t_ms), t_ms, length_ms, slide_ms)
-    return expanded.groupBy(*keys, "timestamp").agg(F.count_distinct(id_col).alias(out))
+    # A group must span at least one window, so an earlier slot that still
+    # overlaps lies in the same or the previous group.
+    group_slots = max(group_slots, k)
+    base = df.select(*keys, F.col(id_col).alias("_id"), slot(t_ms, slide_ms).alias("_slot")).distinct()
+    group = F.floor(F.col("_slot") / F.lit(group_slots)).cast("long")
+    own = base.withColumns({"_group": group, "_real": F.lit(True)})
+    context = (base.filter(F.col("_slot") - group * F.lit(group_slots) >= F.lit(group_slots - k))
+               .withColumns({"_group": group + F.lit(1), "_real": F.lit(False)}))
+    w = Window.partitionBy(*keys, "_id", "_group").orderBy("_slot")
+    ordered = own.unionByName(context).withColumn("_prev", F.lag("_slot").over(w)).filter("_real")
+    first = F.when(F.col("_prev").isNull(), F.col("_slot") + F.lit(1)).otherwise(
+        F.greatest(F.col("_slot") + F.lit(1), F.col("_prev") + F.lit(k + 1)))
+    ends = ordered.withColumn("_end", F.explode(F.sequence(first, F.col("_slot") + F.lit(k))))
+    counts = ends.groupBy(*keys, "_end").agg(F.count(F.lit(1)).alias(out))
+    return counts.select(*keys, (F.col("_end") * F.lit(slide_ms)).alias("timestamp"), out)
 
 
 def _used_tiles(reports: DataFrame, zoom: int, t_col: str = "arrival_time") -> DataFrame:
