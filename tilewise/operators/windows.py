@@ -238,14 +238,16 @@ def hot_tiles_top_k(reports: DataFrame, zoom: int = 18, k: int = 10, length_ms:
 
 
 def approx_count_per_tile(reports: DataFrame, zoom: int = 23, length_ms: int = 20000, slide_ms: int = 2000,
-                          rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog estimate of distinct vehicles per tile and window.
+                          lg_config_k: int = 12) -> DataFrame:
+    """HyperLogLog sketch estimate of distinct vehicles per tile and window.
 
-    Same (tile, window) rows as :func:`count_per_tile`; each group keeps a
-    fixed-size sketch instead of its id set, so state stays bounded however
-    many vehicles pass.
+    Same (tile, window) rows as :func:`count_per_tile`. Each group keeps a
+    DataSketches HLL sketch (a short coupon list while small, at most
+    ``2^lg_config_k`` registers when large) instead of its id set, so state
+    stays bounded however many vehicles pass; sketches merge map-side.
     """
     used = _used_tiles(reports, zoom)
     expanded = window_ends(used, "t_ms", length_ms, slide_ms)
-    agg = expanded.groupBy("tile_code", "timestamp").agg(F.approx_count_distinct("id", rsd).cast("double").alias("value"))
+    est = F.hll_sketch_estimate(F.hll_sketch_agg("id", lg_config_k)).cast("double")
+    agg = expanded.groupBy("tile_code", "timestamp").agg(est.alias("value"))
     return agg.select(tf.quadkey_from_code("tile_code", zoom).alias("tile"), "timestamp", "value")
