@@ -157,6 +157,38 @@ def code_y(code) -> Column:
     return compact_bits(F.shiftright(_col(code), 1))
 
 
+def _masks(zoom) -> tuple[Column, Column]:
+    """Masks of the x (even) and y (odd) bits of a zoom-``zoom`` Morton code."""
+    if isinstance(zoom, int):
+        full = (1 << (2 * zoom)) - 1
+        return F.lit(0x5555555555555555 & full), F.lit(0x2AAAAAAAAAAAAAAA & full)
+    full = F.call_function("shiftleft", F.lit(1).cast("long"), (_zoom(zoom) * F.lit(2)).cast("int")) - F.lit(1)
+    return F.lit(0x5555555555555555).bitwiseAND(full), F.lit(0x2AAAAAAAAAAAAAAA).bitwiseAND(full)
+
+
+def move_code(code, zoom, dx=0, dy=0) -> Column:
+    """Morton code of the tile ``dx`` columns east and ``dy`` rows south, wrapping.
+
+    Works on the interleaved code directly (dilated-integer arithmetic): the
+    other axis's bits are filled with ones so a carry runs through them, and
+    the masks keep the result modulo ``2^zoom`` on both axes. ``dx`` and
+    ``dy`` are integers or long columns (tile counts, may be negative).
+    """
+    code = _col(code)
+    xm, ym = _masks(zoom)
+    out = code
+    for delta, mine, other, shift in ((dx, xm, ym, 0), (dy, ym, xm, 1)):
+        if isinstance(delta, int) and delta == 0:
+            continue
+        d = F.lit(delta) if isinstance(delta, int) else _col(delta)
+        dilated_up = F.shiftleft(spread_bits(F.abs(d)), shift)
+        forward = out.bitwiseOR(other) + dilated_up
+        backward = out.bitwiseAND(mine) - dilated_up
+        moved = F.when(d >= 0, forward).otherwise(backward).bitwiseAND(mine)
+        out = moved.bitwiseOR(out.bitwiseAND(other))
+    return out
+
+
 def quadkey_from_code(code, zoom) -> Column:
     """Render a Morton code as a ``zoom``-digit base-4 quadkey (leading zeros kept).
 
