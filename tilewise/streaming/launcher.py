@@ -6,8 +6,8 @@ Kafka (``--bootstrap-servers``) or from a landed message log / folder topic
 (``--source``), and checkpoints under ``--state`` (default: a folder named
 after the job under ``spark.checkpoint.dir``).
 
-    spark-submit -m tilewise.streaming.launcher count_per_tile \\
-        --source s3://bucket/topics/vehicle_events --out s3://bucket/topics/counts_per_tile
+    python -m tilewise.streaming.launcher count_per_tile \\
+        --source /data/topics/vehicle_events --out /data/topics/counts_per_tile
 
 The consumer group is the job name, as for the original jobs.
 """
