@@ -73,18 +73,12 @@ def vehicle_tile_transitions(reports: DataFrame, zoom: int = 18, bucket_ms: int
                       tf.quadkey_from_code("tile_code", zoom).alias("to_tile"), "transitions", "vehicles")
 
 
-def _segments(df: DataFrame, starts: F.Column, key: list[str], bucket_ms: int, out: str = "segment") -> DataFrame:
-    """Number the segments of each key: a new segment begins where ``starts`` holds."""
-    flagged = df.withColumn("_starts", starts.cast("long"))
-    return seq.with_running_sum(flagged, key, ORDER, "_starts", _bucket(bucket_ms), out).drop("_starts")
-
-
 def vehicle_dwell_per_tile(reports: DataFrame, zoom: int = 18, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Visits: maximal runs of consecutive used reports of a vehicle in one tile."""
     r = with_tile_code(used(reports), zoom)
-    prev = seq.with_previous(r, ["id"], ORDER, ["tile_code"], _bucket(bucket_ms))
-    starts = ~F.col("has_previous") | (F.col("prev_tile_code") != F.col("tile_code"))
-    visits = _segments(prev, starts, ["id"], bucket_ms, "visit")
+    visits = seq.with_segments(r, ["id"], ORDER, ["tile_code"], _bucket(bucket_ms),
+                               lambda cur, prev: prev["tile_code"].isNull() | (cur["tile_code"] != prev["tile_code"]),
+                               "visit")
     agg = visits.groupBy("id", "visit").agg(
         F.min_by("report_id", F.struct(*ORDER)).alias("first_report_id"), F.first("tile_code").alias("tile_code"),
         F.min("arrival_time").alias("entered"), F.max("arrival_time").alias("left"),
@@ -96,10 +90,12 @@ def vehicle_dwell_per_tile(reports: DataFrame, zoom: int = 18, bucket_ms: int =
 def vehicle_sessions(reports: DataFrame, gap_ms: int = 5 * 60 * 1000, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Sessions of a vehicle's reports separated by silences longer than ``gap_ms``."""
     r = distinct_reports(reports.select("report_id", "id", "arrival_time")).filter(F.col("id").isNotNull())
-    prev = seq.with_previous(r, ["id"], ORDER, ["arrival_time"], _bucket(bucket_ms))
-    gap = F.unix_micros("arrival_time") - F.unix_micros("prev_arrival_time")
-    starts = ~F.col("has_previous") | (gap > F.lit(gap_ms * 1000))
-    sessions = _segments(prev, starts, ["id"], bucket_ms, "session")
+
+    def starts(cur, prev):
+        gap = F.unix_micros(cur["arrival_time"]) - F.unix_micros(prev["arrival_time"])
+        return prev["arrival_time"].isNull() | (gap > F.lit(gap_ms * 1000))
+
+    sessions = seq.with_segments(r, ["id"], ORDER, ["arrival_time"], _bucket(bucket_ms), starts, "session")
     agg = sessions.groupBy("id", "session").agg(
         F.min("arrival_time").alias("session_start"), F.max("arrival_time").alias("session_end"),
         F.count(F.lit(1)).alias("reports"))
