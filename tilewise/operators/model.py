@@ -45,6 +45,7 @@ def features(reports: DataFrame, routes: DataFrame, route_rates: DataFrame, vehi
           .join(sized_broadcast(route_rates), "route_id", "left")
           .join(vehicle_rates, "id", "left"))
     age = F.col("seconds_since_report").cast("double")
+    prefix = F.substring(F.upper(F.regexp_replace("id", "[^A-Za-z]", "")), 1, 3)
     return df.withColumns({
         "route_rate": F.coalesce("route_rate", F.lit(overall)),
         "vehicle_rate": F.coalesce("vehicle_rate", F.lit(overall)),
@@ -53,8 +54,8 @@ def features(reports: DataFrame, routes: DataFrame, route_rates: DataFrame, vehi
         "negative_age": F.when(age < 0, 1.0).otherwise(0.0),
         "heading_unknown": F.when(F.col("heading").isNull() | F.isnan("heading") | (F.col("heading") < 0), 1.0).otherwise(0.0),
         "run_missing": F.when(F.col("run_id").isNull(), 1.0).otherwise(0.0),
-        "mode": F.coalesce(F.col("mode"), F.lit("unknown")),
-        "fleet_prefix": F.coalesce(F.substring(F.upper(F.regexp_replace("id", "[^A-Za-z]", "")), 1, 3), F.lit("")),
+        "mode": F.when(F.coalesce(F.trim("mode"), F.lit("")) == "", F.lit("unknown")).otherwise(F.col("mode")),
+        "fleet_prefix": F.when(F.coalesce(prefix, F.lit("")) == "", F.lit("none")).otherwise(prefix),
     })
 
 
@@ -83,7 +84,7 @@ def train_and_score(reports: DataFrame, routes: DataFrame, train_until, score_fr
     train_x = features(train, routes, route_rates, vehicle_rates, overall)
     model = _pipeline().fit(train_x)
     if model_path:
-        model.write().overwrite().save(model_path)
+        model.write().save(model_path)
     to_score = r.filter((t >= F.lit(score_from).cast("timestamp")) & (t < F.lit(score_until).cast("timestamp")))
     scored = model.transform(features(to_score, routes, route_rates, vehicle_rates, overall))
     return scored.select("report_id", vector_to_array("probability")[1].alias("p_unpredictable"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tilewise.operators import messages as msg
 from tilewise.operators import windows as win
 from tilewise.operators.metrics import batch_row_counts as _batch_row_counts
+from tilewise.operators.metrics import observe_rows
 from tilewise.operators.reports import distinct_reports, enrich_events, to_storage_columns
 from tilewise.session import scratch_path
 from tilewise.sources import sinks, topics
@@ -195,10 +196,14 @@ def filled_tiles_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_row_counts(spark: SparkSession, tables_dir: str, name: str = "enrich") -> DataFrame:
-    """Reports per source partition per 2 s arrival bucket (copies counted once)."""
+    """Reports per source partition per 2 s arrival bucket (copies counted once).
+
+    The report stream passes through :func:`observe_rows`, so the total is also
+    published as the ``name`` metric when the query runs.
+    """
     reports = distinct_reports(read_table(spark, tables_dir, "position_reports").select("report_id", "partition",
                                                                                          "arrival_time"))
-    return _batch_row_counts(reports, name)
+    return _batch_row_counts(observe_rows(reports, name), name)
 
 
 def job_launcher(spark: SparkSession, tables_dir: str, job: str = "count_per_tile") -> DataFrame:
