@@ -97,6 +97,6 @@ def load(path: str) -> PipelineModel:
 def roc_auc(scored: DataFrame, reports: DataFrame) -> float:
     """Area under the ROC curve with not-predictable as the positive class."""
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
-    labelled = _label(distinct_reports(reports).filter(F.col("predictable").isNotNull()).select("report_id", "predictable"))
+    labelled = _label(distinct_reports(reports.select("report_id", "predictable").filter(F.col("predictable").isNotNull())))
     joined = scored.join(labelled, "report_id").select("label", F.col("p_unpredictable").alias("rawPrediction"))
     return BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(joined)

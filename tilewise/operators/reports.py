@@ -18,8 +18,18 @@ from tilewise.functions.timefn import epoch_ms
 
 
 def distinct_reports(reports: DataFrame, key: str = "report_id") -> DataFrame:
-    """One row per report id (copies of a landed report are identical)."""
-    return reports.dropDuplicates([key])
+    """One row per report id.
+
+    Landed copies of a report are identical in every column, so a plain
+    ``distinct`` over the selected columns (which must include ``key``) keeps
+    one row per id. It plans as a hash aggregate with map-side combining; a
+    keyed ``dropDuplicates`` would need a sort-based aggregate for string
+    columns. Row filters commute with it, so callers filter first and let the
+    filter reach the scan.
+    """
+    if key not in reports.columns:
+        raise ValueError(f"{key} must be among the columns to de-duplicate")
+    return reports.distinct()
 
 
 def is_used(id_col: str = "id", lat: str = "latitude", lon: str = "longitude") -> Column:

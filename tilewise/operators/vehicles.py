@@ -25,7 +25,7 @@ EARTH_RADIUS_M = 6371008.8
 def used(reports: DataFrame, *cols: str) -> DataFrame:
     """Distinct usable reports (id and a position), keeping the named columns."""
     keep = list(dict.fromkeys(["report_id", "id", "arrival_time", "latitude", "longitude", *cols]))
-    return distinct_reports(reports.select(*keep)).filter(is_used())
+    return distinct_reports(reports.select(*keep).filter(is_used()))
 
 
 def _bucket(bucket_ms: int):
@@ -89,7 +89,7 @@ def vehicle_dwell_per_tile(reports: DataFrame, zoom: int = 18, bucket_ms: int =
 
 def vehicle_sessions(reports: DataFrame, gap_ms: int = 5 * 60 * 1000, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
     """Sessions of a vehicle's reports separated by silences longer than ``gap_ms``."""
-    r = distinct_reports(reports.select("report_id", "id", "arrival_time")).filter(F.col("id").isNotNull())
+    r = distinct_reports(reports.select("report_id", "id", "arrival_time").filter(F.col("id").isNotNull()))
 
     def starts(cur, prev):
         gap = F.unix_micros(cur["arrival_time"]) - F.unix_micros(prev["arrival_time"])

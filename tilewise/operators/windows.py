@@ -206,7 +206,7 @@ def tile_pyramid_counts(reports: DataFrame, max_zoom: int = 23) -> DataFrame:
     collapses map-side instead of landing in one task.
     """
     tf.check_zoom(max_zoom)
-    used = distinct_reports(reports.select("report_id", "id", "latitude", "longitude")).filter(is_used())
+    used = distinct_reports(reports.select("report_id", "id", "latitude", "longitude").filter(is_used()))
     fine = with_tile_code(used, max_zoom).groupBy("tile_code", "id").agg(F.count(F.lit(1)).alias("n"))
     levels = fine.select("id", "n", "tile_code",
                          F.explode(F.sequence(F.lit(0), F.lit(max_zoom))).alias("zoom"))
@@ -217,7 +217,7 @@ def tile_pyramid_counts(reports: DataFrame, max_zoom: int = 23) -> DataFrame:
 
 def tile_hourly_heatmap(reports: DataFrame, zoom: int = 16) -> DataFrame:
     """Reports and distinct vehicles per (hour, tile)."""
-    used = distinct_reports(reports.select("report_id", "id", "latitude", "longitude", "arrival_time")).filter(is_used())
+    used = distinct_reports(reports.select("report_id", "id", "latitude", "longitude", "arrival_time").filter(is_used()))
     coded = with_tile_code(used, zoom).withColumn("hour", F.date_trunc("hour", "arrival_time"))
     agg = coded.groupBy("hour", "tile_code").agg(F.count(F.lit(1)).alias("reports"), F.count_distinct("id").alias("vehicles"))
     return agg.select("hour", tf.quadkey_from_code("tile_code", zoom).alias("tile"), "reports", "vehicles")
