@@ -74,3 +74,37 @@ def test_keyed_table_replay_changes_nothing(spark):
     sinks.append_keyed_batch(b1, base, 1)
     again = sorted(tuple(r) for r in sinks.read_keyed_table(spark, base, ["tile", "timestamp"], [], ["value"]).collect())
     assert first == again == [("T", 102000, 2), ("U", 104000, 1)]
+
+
+def test_save_counts_latest_delivery_wins(spark, small_dir):
+    stored = replay.job_save_counts(spark, small_dir)
+    decoded = msg.decode(_topic(spark, small_dir, "counts_per_tile"), "counts_per_tile",
+                         keep=("partition", "msg_offset", "arrival_ms")).filter("valid")
+    batch = jobs.latest_per_key(decoded, ["tile", "timestamp"], ["value"]).select("tile", "value", "timestamp")
+    assert_same_rows(spark_frame(stored), spark_frame(batch))
+
+
+def test_filled_tiles_job_equals_batch(spark, small_dir):
+    streamed = replay.job_filled_tiles(spark, small_dir)
+    events = msg.decode(_topic(spark, small_dir, "vehicle_events"), "vehicle_events").filter("valid")
+    ends = win.window_ends(events.select("quadKey", F.col("timestamp").alias("t_ms")), "t_ms", 4000, 2000)
+    batch = ends.groupBy("timestamp").agg(F.array_sort(F.collect_set("quadKey")).alias("set")).select("set", "timestamp")
+    assert_same_rows(spark_frame(streamed), spark_frame(batch))
+
+
+def test_quarantine_job_splits_every_message(spark, small_dir):
+    out = replay.job_enrich_quarantine(spark, small_dir)
+    raw = msg.decode(_topic(spark, small_dir, "raw_vehicle_events"), "raw_vehicle_events")
+    assert out.count() == raw.count()
+    assert out.filter("accepted").count() == raw.filter("valid").count()
+    assert out.filter(~F.col("accepted") & (F.col("reason").isNull() | F.col("enriched").isNotNull())).count() == 0
+    back = msg.decode(out.filter("accepted").select("partition", "msg_offset", F.col("enriched").alias("value")),
+                      "vehicle_events")
+    assert back.filter(~F.col("valid")).count() == 0
+
+
+def test_append_stream_emits_only_final_windows(spark, small_dir):
+    streamed = replay.count_per_tile_streaming(spark, small_dir)
+    batch = win.count_per_tile(read_table(spark, small_dir, "position_reports"))
+    assert streamed.count() > 0
+    assert streamed.select("tile", "value", "timestamp").exceptAll(batch).count() == 0
