@@ -108,3 +108,25 @@ def test_append_stream_emits_only_final_windows(spark, small_dir):
     batch = win.count_per_tile(read_table(spark, small_dir, "position_reports"))
     assert streamed.count() > 0
     assert streamed.select("tile", "value", "timestamp").exceptAll(batch).count() == 0
+
+
+def test_last_position_table_equals_batch(spark, small_dir):
+    from tilewise.operators import vehicles
+    from tilewise.sources.tables import read_table_stream
+    base = scratch_path(spark, "last_position")
+    q = vehicles.start_last_position(read_table_stream(spark, small_dir, "position_reports"), f"{base}/table",
+                                     f"{base}/cp", trigger={"availableNow": True})
+    q.awaitTermination()
+    streamed = vehicles.read_last_position(spark, f"{base}/table")
+    batch = vehicles.vehicle_last_position(read_table(spark, small_dir, "position_reports"))
+    assert_same_rows(spark_frame(streamed), spark_frame(batch.select(*streamed.columns)))
+
+
+def test_validated_reports_split(spark, small_dir):
+    from tilewise.operators import vehicles
+    base = scratch_path(spark, "validated")
+    reports = read_table(spark, small_dir, "position_reports")
+    vehicles.write_validated(reports, f"{base}/valid", f"{base}/quarantine")
+    good, bad = spark.read.parquet(f"{base}/valid"), spark.read.parquet(f"{base}/quarantine")
+    assert good.count() + bad.count() == reports.select("report_id").distinct().count()
+    assert bad.filter(F.col("problem").isNull()).count() == 0

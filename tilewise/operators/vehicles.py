@@ -9,7 +9,7 @@ over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tilewise.functions import tiles as tf
@@ -188,11 +188,32 @@ def reject_out_of_range_positions(reports: DataFrame) -> DataFrame:
     return r.select("report_id", problem.isNull().alias("valid"), problem.alias("problem"))
 
 
-def hourly(df: DataFrame, ts: str = "arrival_time") -> F.Column:
-    return F.date_trunc("hour", ts)
+def write_validated(reports: DataFrame, valid_path: str, quarantine_path: str) -> None:
+    """Write valid reports on and rejected ones, with their problem, to a quarantine table."""
+    checked = distinct_reports(reports).join(reject_out_of_range_positions(reports), "report_id")
+    checked.filter("valid").drop("valid", "problem").write.mode("append").parquet(valid_path)
+    checked.filter(~F.col("valid")).drop("valid").write.mode("append").parquet(quarantine_path)
 
 
-def top_rank(df: DataFrame, partition: list[str], order: list, k: int) -> DataFrame:
-    """Keep the first ``k`` rows per partition by ``order`` (a limit pushed below the shuffle)."""
-    w = Window.partitionBy(*partition).orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+def start_last_position(stream: DataFrame, table: str, checkpoint: str, zoom: int = 23,
+                        trigger: dict | None = None):
+    """Keep a current-position table up to date as reports stream in.
+
+    Each batch appends its latest report per vehicle to a merge-on-read table;
+    :func:`read_last_position` keeps the latest over all batches, so late
+    reports never move a vehicle backwards.
+    """
+    from tilewise.sources import sinks
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        sinks.append_keyed_batch(vehicle_last_position(batch, zoom), table, batch_id)
+
+    return (stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"processingTime": "2 seconds"})).start())
+
+
+def read_last_position(spark, table: str) -> DataFrame:
+    """The current-position table written by :func:`start_last_position`."""
+    from tilewise.sources import sinks
+    cols = ["report_id", "arrival_time", "latitude", "longitude", "heading", "route_id", "quad_key"]
+    return sinks.read_keyed_table(spark, table, ["id"], ["arrival_time", "report_id"], cols).select("id", *cols)

@@ -227,14 +227,14 @@ def hot_tiles_top_k(reports: DataFrame, zoom: int = 18, k: int = 10, length_ms:
                     slide_ms: int = 2000) -> DataFrame:
     """The ``k`` busiest tiles per window by distinct vehicles (ties by tile).
 
-    Ranking is partitioned by window end, so each window is ranked in one task;
-    the rows per window are bounded by the number of occupied tiles in it.
+    Tiles are ranked on their Morton codes, which order like their quadkeys at
+    one zoom, and only the kept rows are rendered. The rank filter lets Spark
+    keep a top-``k`` per window on each task before the shuffle by window.
     """
-    from pyspark.sql import Window
-    counts = count_per_tile(reports, zoom, length_ms, slide_ms)
-    w = Window.partitionBy("timestamp").orderBy(F.col("value").desc(), F.col("tile").asc())
-    ranked = counts.withColumn("rank", F.row_number().over(w))
-    return ranked.filter(F.col("rank") <= k).select("timestamp", "rank", "tile", "value")
+    counts = distinct_per_window(_used_tiles(reports, zoom), ["tile_code"], "id", "t_ms", length_ms, slide_ms, "value")
+    w = Window.partitionBy("timestamp").orderBy(F.col("value").desc(), F.col("tile_code").asc())
+    ranked = counts.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    return ranked.select("timestamp", "rank", tf.quadkey_from_code("tile_code", zoom).alias("tile"), "value")
 
 
 def approx_count_per_tile(reports: DataFrame, zoom: int = 23, length_ms: int = 20000, slide_ms: int = 2000,
