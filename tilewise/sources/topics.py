@@ -37,11 +37,15 @@ def read_log(spark: SparkSession, log_path: str, stream: bool = False,
 def select_topic(log: DataFrame, topic: str) -> DataFrame:
     """Messages of one topic, each once, as ``partition, msg_offset, value, arrival_ms, arrival_time``.
 
-    Copies in the log share ``(partition, msg_offset)`` and are dropped: on a
-    batch with a map-side combined shuffle, on a stream with keyed state.
+    Copies in the log share ``(partition, msg_offset)`` and are identical in
+    every column. On a batch they are dropped with a hash ``distinct`` over
+    the projected columns (map-side combined); on a stream with state keyed
+    by ``(partition, msg_offset)`` only, which keeps the state small.
     """
     one_topic = log.filter(F.col("topic") == F.lit(topic))
-    return _shape(one_topic.dropDuplicates(["partition", "msg_offset"]))
+    if one_topic.isStreaming:
+        return _shape(one_topic.dropDuplicates(["partition", "msg_offset"]))
+    return _shape(one_topic.select("partition", "msg_offset", "value", "arrival_time").distinct())
 
 
 def read_topic(spark: SparkSession, log_path: str, topic: str, stream: bool = False) -> DataFrame:
