@@ -37,15 +37,14 @@ def read_log(spark: SparkSession, log_path: str, stream: bool = False,
 def select_topic(log: DataFrame, topic: str) -> DataFrame:
     """Messages of one topic, each once, as ``partition, msg_offset, value, arrival_ms, arrival_time``.
 
-    Copies in the log share ``(partition, msg_offset)`` and are identical in
-    every column. On a batch they are dropped with a hash ``distinct`` over
-    the projected columns (map-side combined); on a stream with state keyed
-    by ``(partition, msg_offset)`` only, which keeps the state small.
+    Copies in the log share ``(partition, msg_offset)`` and are dropped by
+    that key: on a batch with one shuffle, on a stream with state keyed by the
+    two columns only. Keying on the position (not the whole row) also keeps
+    the decoders' validity predicates above the de-duplication, where the
+    optimizer does not try to push them down.
     """
     one_topic = log.filter(F.col("topic") == F.lit(topic))
-    if one_topic.isStreaming:
-        return _shape(one_topic.dropDuplicates(["partition", "msg_offset"]))
-    return _shape(one_topic.select("partition", "msg_offset", "value", "arrival_time").distinct())
+    return _shape(one_topic.dropDuplicates(["partition", "msg_offset"]))
 
 
 def read_topic(spark: SparkSession, log_path: str, topic: str, stream: bool = False) -> DataFrame:
