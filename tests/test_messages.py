@@ -29,6 +29,7 @@ CASES = [
     (json.dumps(BASE).replace('"seconds_since_report": 5', '"seconds_since_report": 5.0'), None),
     (json.dumps(BASE).replace('"heading": 90.0', '"heading": 9.0000000000e+01'), None),
     (variant(route_id=KeyError), "missing_field"),
+    (json.dumps({("ID" if k == "id" else k): v for k, v in BASE.items()}), "missing_field"),
     (variant(latitude=None), "missing_field"),
     (variant(id=7), "wrong_type"),
     (variant(latitude="34.05"), "wrong_type"),

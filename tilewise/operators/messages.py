@@ -29,66 +29,81 @@ def parsed(value: str = "value") -> Column:
     return F.try_parse_json(F.col(value))
 
 
-def _get(v: Column, field: str) -> Column:
-    return F.call_function("variant_get", v, F.lit(f"$.{field}"))
+def _field(name: str) -> Column:
+    return F.col(f"_fields.`{name}`")
 
 
-def _try_get(v: Column, field: str, spark_type: str) -> Column:
-    return F.call_function("try_variant_get", v, F.lit(f"$.{field}"), F.lit(spark_type))
+def _type(name: str) -> Column:
+    return F.col(f"_type_{name}")
 
 
-def _type_of(v: Column, field: str) -> Column:
-    return F.schema_of_variant(_get(v, field))
+def _as(name: str, spark_type: str) -> Column:
+    return F.call_function("try_variant_get", _field(name), F.lit("$"), F.lit(spark_type))
 
 
 def _is_number_type(t: Column) -> Column:
     return t.isin(*_INT_TYPES) | t.startswith("DECIMAL(") | (t == "DOUBLE") | (t == "FLOAT")
 
 
-def _type_ok(v: Column, field: str, kind: str) -> Column:
-    t = _type_of(v, field)
+def _type_ok(name: str, kind: str) -> Column:
+    t = _type(name)
     if kind == "string":
         return t == "STRING"
     if kind == "boolean":
         return t == "BOOLEAN"
     if kind == "number":
-        d = _try_get(v, field, "double")
+        d = _as(name, "double")
         return _is_number_type(t) & d.isNotNull() & ~F.isnan(d) & (F.abs(d) != F.lit(float("inf")))
     if kind in ("int32", "int64"):
-        target = _try_get(v, field, _SPARK_TYPE[kind])
-        d = _try_get(v, field, "double")
+        d = _as(name, "double")
         integral = (t.isin(*_INT_TYPES) | (t.startswith("DECIMAL(") & t.endswith(",0)"))
                     | (((t == "DOUBLE") | (t == "FLOAT")) & d.isNotNull() & (d == F.floor(d))))
-        return integral & target.isNotNull()
+        return integral & _as(name, _SPARK_TYPE[kind]).isNotNull()
     if kind == "string_array":
-        arr = _try_get(v, field, "array<string>")
+        arr = _as(name, "array<string>")
         return ((t == "ARRAY<STRING>") | (t == "ARRAY<VOID>")) & arr.isNotNull() & ~F.exists(arr, lambda x: x.isNull())
     raise ValueError(kind)
 
 
-def problem(v: Column, fields) -> Column:
-    """The first problem of a parsed message: ``not_json``, ``missing_field``, ``wrong_type`` or null."""
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+def with_fields(messages: DataFrame, fields, value: str = "value") -> DataFrame:
+    """Add ``_fields`` (the declared fields as variants) and ``_type_<name>`` per field.
+
+    The value is parsed once and the declared fields are pulled out in one
+    cast to a struct of variants (null when the value is not one JSON object);
+    each field's JSON type is then read once. Later checks only compare these
+    columns, which keeps every expression small.
+    """
+    struct_type = "struct<" + ", ".join(f"`{n}` variant" for n, _, _ in fields) + ">"
+    with_struct = messages.withColumn(
+        "_fields", F.call_function("try_variant_get", parsed(value), F.lit("$"), F.lit(struct_type)))
+    return with_struct.withColumns({f"_type_{n}": F.schema_of_variant(_field(n)) for n, _, _ in fields})
+
+
+def problem(fields) -> Column:
+    """The first problem of a message prepared by :func:`with_fields`.
+
+    ``not_json``, ``missing_field``, ``wrong_type`` or null when valid.
+    """
     missing = F.lit(False)
     wrong = F.lit(False)
     for name, kind, required in fields:
-        absent = _get(v, name).isNull() | (_type_of(v, name) == "VOID")
+        absent = _type(name).isNull() | (_type(name) == "VOID")
         if required:
             missing = missing | absent
-        wrong = wrong | (~absent & ~F.coalesce(_type_ok(v, name, kind), F.lit(False)))
-    return (F.when(~is_object, F.lit("not_json"))
+        wrong = wrong | (~absent & ~F.coalesce(_type_ok(name, kind), F.lit(False)))
+    return (F.when(F.col("_fields").isNull(), F.lit("not_json"))
             .when(missing, F.lit("missing_field"))
             .when(wrong, F.lit("wrong_type")))
 
 
-def decoded_fields(v: Column, fields, valid: Column) -> list[Column]:
+def decoded_fields(fields, valid: Column) -> list[Column]:
     """Typed field columns, null unless ``valid``."""
     out = []
     for name, kind, _ in fields:
         if kind == "string_array":
-            value = F.array_sort(F.array_distinct(_try_get(v, name, "array<string>")))
+            value = F.array_sort(F.array_distinct(_as(name, "array<string>")))
         else:
-            value = _try_get(v, name, _SPARK_TYPE[kind])
+            value = _as(name, _SPARK_TYPE[kind])
         out.append(F.when(valid, value).alias(name))
     return out
 
@@ -100,12 +115,12 @@ def decode(messages: DataFrame, topic: str, keep=("partition", "msg_offset"), va
     Invalid messages are kept, marked ``valid = false`` with null fields.
     """
     fields = TOPIC_FIELDS[topic]
-    with_v = messages.withColumn("_v", parsed(value)).withColumn("_problem", problem(F.col("_v"), fields))
+    checked = with_fields(messages, fields, value).withColumn("_problem", problem(fields))
     valid = F.col("_problem").isNull()
-    cols = [*keep, valid.alias("valid"), *decoded_fields(F.col("_v"), fields, valid)]
+    cols = [*keep, valid.alias("valid"), *decoded_fields(fields, valid)]
     if with_problem:
         cols.append(F.col("_problem").alias("problem"))
-    return with_v.select(*cols)
+    return checked.select(*cols)
 
 
 def encode(rows: DataFrame, fields: list[str], keep=("partition", "msg_offset"), out: str = "value") -> DataFrame:
@@ -125,20 +140,21 @@ def strict(decoded: DataFrame, context: str = "message") -> DataFrame:
     return decoded.withColumn("valid", guard)
 
 
-def problem_for_topic(topic_col: str = "topic", value: str = "value") -> Column:
-    """Problem of a message under its own topic's rules (null for other topics)."""
-    v = parsed(value)
-    expr = None
-    for topic, fields in TOPIC_FIELDS.items():
-        p = problem(v, fields)
-        expr = F.when(F.col(topic_col) == topic, p) if expr is None else expr.when(F.col(topic_col) == topic, p)
-    return expr
-
-
 def invalid_message_summary(messages: DataFrame) -> DataFrame:
-    """Invalid messages per ``(topic, problem)`` among distinct messages."""
-    distinct = messages.dropDuplicates(["topic", "partition", "msg_offset"])
-    flagged = distinct.select("topic", problem_for_topic().alias("problem")).filter(F.col("problem").isNotNull())
+    """Invalid messages per ``(topic, problem)`` among distinct messages.
+
+    Each topic is checked under its own schema; the four checks are one union,
+    read from the same log with the topic filter pushed to the scan.
+    """
+    from tilewise.sources.topics import select_topic
+    parts = []
+    for topic in TOPIC_FIELDS:
+        checked = decode(select_topic(messages, topic), topic, keep=(), with_problem=True)
+        parts.append(checked.select(F.lit(topic).alias("topic"), "problem"))
+    flagged = parts[0]
+    for p in parts[1:]:
+        flagged = flagged.unionByName(p)
+    flagged = flagged.filter(F.col("problem").isNotNull())
     return flagged.groupBy("topic", "problem").agg(F.count(F.lit(1)).alias("messages"))
 
 
