@@ -1,4 +1,4 @@
-"""Queries without a reference statement, checked against brute force or their laws."""
+"""Queries without a DuckDB statement, checked against brute force or their laws."""
 
 import math
 from collections import defaultdict

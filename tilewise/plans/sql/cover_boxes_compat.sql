@@ -1,4 +1,4 @@
--- The original box walk: float corners, wrapped corner tiles, and its four shapes.
+-- The compatibility box walk: float corners, wrapped corner tiles, and its four shapes.
 WITH c AS (
   SELECT area_id, zoom, (CAST(1 AS BIGINT) << zoom) AS n, ((CAST(trunc((CAST(1 AS BIGINT) << zoom) * ((least(greatest(CAST(CAST(west AS FLOAT) AS DOUBLE), -180.0), 180.0) + 180) / 360)) AS BIGINT)) % (CAST(1 AS BIGINT) << zoom)) AS x0, ((CAST(trunc((CAST(1 AS BIGINT) << zoom) * (1 - ln(tan((least(greatest(CAST(CAST(north AS FLOAT) AS DOUBLE), -85.05112878), 85.05112878) * pi() / 180)) + 1 / cos((least(greatest(CAST(CAST(north AS FLOAT) AS DOUBLE), -85.05112878), 85.05112878) * pi() / 180))) / pi()) / 2) AS BIGINT)) % (CAST(1 AS BIGINT) << zoom)) AS y0, ((CAST(trunc((CAST(1 AS BIGINT) << zoom) * ((least(greatest(CAST(CAST(east AS FLOAT) AS DOUBLE), -180.0), 180.0) + 180) / 360)) AS BIGINT)) % (CAST(1 AS BIGINT) << zoom)) AS x1, ((CAST(trunc((CAST(1 AS BIGINT) << zoom) * (1 - ln(tan((least(greatest(CAST(CAST(south AS FLOAT) AS DOUBLE), -85.05112878), 85.05112878) * pi() / 180)) + 1 / cos((least(greatest(CAST(CAST(south AS FLOAT) AS DOUBLE), -85.05112878), 85.05112878) * pi() / 180))) / pi()) / 2) AS BIGINT)) % (CAST(1 AS BIGINT) << zoom)) AS y1
   FROM watch_areas

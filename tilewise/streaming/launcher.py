@@ -9,7 +9,7 @@ after the job under ``spark.checkpoint.dir``).
     python -m tilewise.streaming.launcher count_per_tile \\
         --source /data/topics/vehicle_events --out /data/topics/counts_per_tile
 
-The consumer group is the job name, as for the original jobs.
+The consumer group is the job name.
 """
 
 from __future__ import annotations

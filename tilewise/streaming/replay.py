@@ -51,7 +51,7 @@ def _enrich(spark: SparkSession, tables_dir: str, strict: bool, base: str) -> di
 def job_enrich(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Strict enrichment of the raw topic into enriched messages.
 
-    Like the original consumer, the first invalid message stops the job with an
+    Like a strict consumer, the first invalid message stops the job with an
     error, so on a feed that holds invalid messages this raises.
     """
     paths = _enrich(spark, tables_dir, True, scratch_path(spark, "job_enrich"))
