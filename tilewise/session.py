@@ -6,14 +6,10 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job relies on: UTC wall clock for hour/minute buckets,
-# adaptive execution so shuffle partitions coalesce and skewed joins split, and
-# the RocksDB state store so window state of streaming jobs lives off-heap and
-# on local disk instead of in executor memory.
+# Settings every job relies on: UTC wall clock for hour/minute buckets, and
+# adaptive execution so shuffle partitions coalesce and skewed joins split.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -21,6 +17,14 @@ RECOMMENDED_CONF = {
 }
 
 
+# Added for long-running streaming jobs: window state lives in RocksDB,
+# off-heap and on local disk, instead of in executor memory.
+STREAMING_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def build_session(master: str | None = None, app_name: str = "tilewise", conf: dict | None = None) -> SparkSession:
     """Create or reuse a session with :data:`RECOMMENDED_CONF` plus ``conf``."""
     builder = SparkSession.builder.appName(app_name)

@@ -20,7 +20,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tilewise.session import build_session, checkpoint_root
+from tilewise.session import STREAMING_CONF, build_session, checkpoint_root
 from tilewise.sources import topics
 from tilewise.streaming import jobs
 
@@ -97,7 +97,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--interval", default="2 seconds", help="batch interval")
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
     a = p.parse_args(argv)
-    spark = build_session(app_name=f"tilewise-{a.job}")
+    spark = build_session(app_name=f"tilewise-{a.job}", conf=STREAMING_CONF)
     cfg = JobConfig(a.job, a.source, a.out, a.state, a.bootstrap_servers, a.input_topic, not a.lenient,
                     a.watermark_ms, jobs.Trigger(a.interval, a.once))
     for q in start_job(spark, cfg):
