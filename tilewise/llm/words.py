@@ -18,7 +18,7 @@ SLICE_BYTES = 4 << 20  # texts handled at once; a longer document forms its own
 ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX_A = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_B = np.uint64(0x94D049BB133111EB)
-_KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)  # masks for the first n bytes
+KEEP = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)  # masks for the first n bytes
 
 
 def byte_table(separators: bytes) -> np.ndarray:
@@ -84,7 +84,7 @@ class TextSlice:
         todo = np.arange(len(lengths))
         at = 0
         while len(todo):
-            chunk = eights[self.starts[todo] + at] & _KEEP[np.minimum(lengths[todo] - at, 8)]
+            chunk = eights[self.starts[todo] + at] & KEEP[np.minimum(lengths[todo] - at, 8)]
             h[todo] = mix((h[todo] ^ chunk) * ODD)
             at += 8
             todo = todo[lengths[todo] > at]
