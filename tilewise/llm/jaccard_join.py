@@ -34,7 +34,8 @@ from tilewise.llm.storage import stored
 from tilewise.llm.words import ODD, SPACED, mix, rolling, text_slices
 from tilewise.sources.tables import read_table
 
-PIVOT_ROUNDS = 3
+PIVOT_ROUNDS = 2
+SKETCH = 64  # 64-bit words of a set's parity sketch
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -109,24 +110,43 @@ def profiles(docs: DataFrame, width: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(profile, "doc_id long, n_shingles long, set_a long, set_b long, keys array<long>")
 
 
+def parity_sketch(s: np.ndarray) -> np.ndarray:
+    """For each of many hash buckets, whether the set has an odd number of shingles in it.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    odd = np.bincount((s >> np.uint64(52)).astype(np.int64), minlength=64 * SKETCH) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
-    """(id, shingles) of the documents in ``ids``."""
+    """(id, n, sketch, shingles) of the documents in ``ids``."""
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin in range(0, batch.num_rows, 256):
                 part = batch.slice(begin, 256)
-                shingles = [s.view(np.int64) for s in shingle_sets(part.column(1), width)]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(shingles, pa.list_(pa.int64()))], ["id", "shingles"])
+                shingles = list(shingle_sets(part.column(1), width))
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0), pa.array(map(len, shingles), pa.int64()), pa.array(map(parity_sketch, shingles), pa.list_(pa.int64())),
+                     pa.array([s.view(np.int64) for s in shingles], pa.list_(pa.int64()))], ["id", "n", "sketch", "shingles"])
 
-    return docs.select("doc_id", "text").join(ids, docs["doc_id"] == ids["id"], "left_semi").mapInArrow(sets, "id long, shingles array<long>")
+    wanted = docs.select("doc_id", "text").join(ids, docs["doc_id"] == ids["id"], "left_semi")
+    return wanted.mapInArrow(sets, "id long, n long, sketch array<long>, shingles array<long>")
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (u, v) whose sets are similar enough."""
+    """The pairs (u, v) whose sets are similar enough.
+
+    Sketches rule out most pairs first; only what is left needs the sets themselves.
+    """
+    a = sets.select(F.col("id").alias("u"), F.col("sketch").alias("a"), F.col("n").alias("n_a"))
+    b = sets.select(F.col("id").alias("v"), F.col("sketch").alias("b"), F.col("n").alias("n_b"))
+    bits = sum((F.bit_count(F.get("a", F.lit(k)).bitwiseXOR(F.get("b", F.lit(k)))) for k in range(SKETCH)), F.lit(0))
+    close = pairs.join(a, "u").join(b, "v").where((100 + percent) * bits <= (100 - percent) * (F.col("n_a") + F.col("n_b"))).select("u", "v")
     a = sets.select(F.col("id").alias("u"), F.col("shingles").alias("a"))
     b = sets.select(F.col("id").alias("v"), F.col("shingles").alias("b"))
-    compared = pairs.join(a, "u").join(b, "v").select("u", "v", (F.size("a") + F.size("b")).alias("n"), F.size(F.array_intersect("a", "b")).alias("common"))
+    compared = stored(close, "close").join(a, "u").join(b, "v").select("u", "v", (F.size("a") + F.size("b")).alias("n"), F.size(F.array_intersect("a", "b")).alias("common"))
     return compared.where((100 + percent) * F.col("common").cast("long") >= percent * F.col("n")).select("u", "v")
 
 
