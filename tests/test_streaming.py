@@ -27,7 +27,7 @@ def test_count_job_equals_batch(spark, small_dir):
 def test_raw_to_stored_counts_equals_batch(spark, small_dir):
     stored = replay.raw_to_stored_counts(spark, small_dir)
     raw = msg.decode(_topic(spark, small_dir, "raw_vehicle_events"), "raw_vehicle_events",
-                     keep=("partition", "msg_offset", "arrival_ms")).filter("valid")
+                     keep=("partition", "msg_offset", "arrival_ms", "arrival_time")).filter("valid")
     tiles = with_quadkey(raw, 23, out="tile").select("tile", "id", F.col("arrival_ms").alias("t_ms"))
     batch = win.distinct_per_window(tiles, ["tile"], "id", "t_ms").select("tile", "value", "timestamp")
     assert_same_rows(spark_frame(stored), spark_frame(batch))
@@ -42,7 +42,7 @@ def test_upsert_tile_counts_equals_batch(spark, small_dir):
 def test_save_events_latest_delivery_wins(spark, small_dir):
     stored = replay.job_save_events(spark, small_dir)
     decoded = msg.decode(_topic(spark, small_dir, "vehicle_events"), "vehicle_events",
-                         keep=("partition", "msg_offset", "arrival_ms")).filter("valid")
+                         keep=("partition", "msg_offset", "arrival_ms", "arrival_time")).filter("valid")
     batch = jobs.latest_per_key(decoded, ["id", "timestamp"],
                                 ["runId", "latitude", "longitude", "heading", "predictable", "routeId", "quadKey"])
     batch = batch.withColumnsRenamed({"runId": "run_id", "routeId": "route_id", "quadKey": "quad_key"})
@@ -79,7 +79,7 @@ def test_keyed_table_replay_changes_nothing(spark):
 def test_save_counts_latest_delivery_wins(spark, small_dir):
     stored = replay.job_save_counts(spark, small_dir)
     decoded = msg.decode(_topic(spark, small_dir, "counts_per_tile"), "counts_per_tile",
-                         keep=("partition", "msg_offset", "arrival_ms")).filter("valid")
+                         keep=("partition", "msg_offset", "arrival_ms", "arrival_time")).filter("valid")
     batch = jobs.latest_per_key(decoded, ["tile", "timestamp"], ["value"]).select("tile", "value", "timestamp")
     assert_same_rows(spark_frame(stored), spark_frame(batch))
 
@@ -130,3 +130,32 @@ def test_validated_reports_split(spark, small_dir):
     good, bad = spark.read.parquet(f"{base}/valid"), spark.read.parquet(f"{base}/quarantine")
     assert good.count() + bad.count() == reports.select("report_id").distinct().count()
     assert bad.filter(F.col("problem").isNull()).count() == 0
+
+
+def test_replayed_batch_keeps_every_message(spark):
+    path = scratch_path(spark, "replayed")
+    batch = spark.createDataFrame([(f"message {i % 35}",) for i in range(40)], "value string")
+    sinks.append_topic_batch(batch.repartition(3), path, "vehicle_events", 4)
+    sinks.append_topic_batch(batch.orderBy(F.desc("value")).coalesce(1), path, "vehicle_events", 4)
+    values = sorted(r.value for r in topics.read_topic(spark, path, "vehicle_events").collect())
+    assert values == sorted(r.value for r in batch.collect())
+
+
+def test_extreme_timestamps_are_counted_or_set_aside(spark):
+    base = scratch_path(spark, "extreme")
+    times = [2**63 - 1, -(2**63), 0, -1, 10**15]
+    event = '{{"id":"BUS-1","latitude":1.0,"longitude":1.0,"heading":1.0,"predictable":true,"routeId":"r","timestamp":{},"quadKey":"{}"}}'
+    rows = spark.createDataFrame([(event.format(t, "0" * 23),) for t in times], "value string")
+    sinks.append_topic_batch(rows, f"{base}/log", "vehicle_events", 0)
+    for name, start in (("counts", jobs.start_count_per_tile), ("sets", jobs.start_filled_tiles)):
+        source = lambda: topics.read_topic(spark, f"{base}/log", "vehicle_events", stream=True, once=False)
+        start(source(), f"{base}/{name}", f"{base}/{name}_checkpoint", trigger=jobs.Trigger(available_now=True)).awaitTermination()
+        jobs.start_quarantine(source(), "vehicle_events", f"{base}/{name}_bad", f"{base}/{name}_bad_checkpoint", trigger=jobs.Trigger(available_now=True)).awaitTermination()
+        assert spark.read.parquet(f"{base}/{name}").count() > 0
+        assert spark.read.parquet(f"{base}/{name}_bad").count() == 2
+
+
+def test_batches_go_to_a_given_writer(spark):
+    seen = []
+    sinks.append_topic_batch(spark.createDataFrame([("x", 1)], "value string, other int"), lambda df, i: seen.append((i, df.collect()[0].asDict())), "t", 7)
+    assert seen == [(7, {"key": None, "value": "x"})]

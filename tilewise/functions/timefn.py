@@ -30,7 +30,9 @@ def check_window(length_ms: int, slide_ms: int) -> int:
 
 def slot(t_ms, slide_ms: int) -> Column:
     """Index of the slide-sized slot holding ``t_ms`` (floor division)."""
-    return F.floor(_col(t_ms) / F.lit(slide_ms)).cast("long")
+    t = _col(t_ms).cast("long")
+    size = F.lit(slide_ms).cast("long")
+    return F.call_function("div", t, size) - F.when(t % size < 0, 1).otherwise(0)
 
 
 def window_end_slots(slot_col, windows: int) -> Column:
@@ -42,11 +44,3 @@ def window_end_slots(slot_col, windows: int) -> Column:
 def window_spec(length_ms: int, slide_ms: int) -> tuple[str, str]:
     """Duration strings for ``F.window`` (used on streams)."""
     return f"{length_ms} milliseconds", f"{slide_ms} milliseconds"
-
-
-def hour_start(ts) -> Column:
-    return F.date_trunc("hour", _col(ts))
-
-
-def minute_start(ts) -> Column:
-    return F.date_trunc("minute", _col(ts))

@@ -18,7 +18,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tilewise.operators.fleet import sized_broadcast
 from tilewise.operators.reports import distinct_reports
 
 PRIOR_WEIGHT = 20.0
@@ -40,12 +39,12 @@ def _rates(train: DataFrame, key: str, overall: float, out: str) -> DataFrame:
 def features(reports: DataFrame, routes: DataFrame, route_rates: DataFrame, vehicle_rates: DataFrame,
              overall: float) -> DataFrame:
     """Feature columns for each report (rates default to the overall rate)."""
-    modes = sized_broadcast(routes.select("route_id", "mode"))
+    modes = routes.select("route_id", "mode")
     df = (reports.join(modes, "route_id", "left")
-          .join(sized_broadcast(route_rates), "route_id", "left")
+          .join(route_rates, "route_id", "left")
           .join(vehicle_rates, "id", "left"))
     age = F.col("seconds_since_report").cast("double")
-    prefix = F.substring(F.upper(F.regexp_replace("id", "[^A-Za-z]", "")), 1, 3)
+    prefix = F.upper(F.regexp_extract("id", "^\\s*([A-Za-z]+)", 1))
     return df.withColumns({
         "route_rate": F.coalesce("route_rate", F.lit(overall)),
         "vehicle_rate": F.coalesce("vehicle_rate", F.lit(overall)),

@@ -37,14 +37,6 @@ def is_used(id_col: str = "id", lat: str = "latitude", lon: str = "longitude") -
     return F.col(id_col).isNotNull() & tf.usable_point(lat, lon)
 
 
-def used_reports(reports: DataFrame) -> DataFrame:
-    return reports.filter(is_used())
-
-
-def with_time_ms(df: DataFrame, ts: str = "arrival_time", out: str = "t_ms") -> DataFrame:
-    return df.withColumn(out, epoch_ms(ts))
-
-
 def with_tile_xy(df: DataFrame, zoom: int = 23, lat: str = "latitude", lon: str = "longitude",
                  edges: str = "wrap", x_col: str = "tile_x", y_col: str = "tile_y") -> DataFrame:
     """Add the tile column and row of each point at ``zoom`` (both null unless both coordinates are usable)."""

@@ -45,7 +45,7 @@ GROUP_SLOTS = 43200
 
 def distinct_per_window(df: DataFrame, keys: list[str], id_col: str = "id", t_ms: str = "t_ms",
                         length_ms: int = 20000, slide_ms: int = 2000, out: str = "value",
-                        watermark_ms: int | None = 2000, group_slots: int = GROUP_SLOTS) -> DataFrame:
+                        watermark_ms: int | None = None, group_slots: int = GROUP_SLOTS) -> DataFrame:
     """Exact number of distinct ``id_col`` per key and window.
 
     Returns ``keys..., timestamp (window end ms), out``. Groups without rows
@@ -60,7 +60,7 @@ def distinct_per_window(df: DataFrame, keys: list[str], id_col: str = "id", t_ms
     context, so the result stays exact while no group outgrows a day of slots.
 
     On a stream, one id set is kept per open window and windows expire after
-    ``watermark_ms`` (``None``: never, so late rows still count).
+    ``watermark_ms`` (``None``, the default: never, so late rows still count).
     """
     k = check_window(length_ms, slide_ms)
     if df.isStreaming:
@@ -77,11 +77,12 @@ def distinct_per_window(df: DataFrame, keys: list[str], id_col: str = "id", t_ms
     group_slots = max(group_slots, k)
     base = df.select(*keys, F.col(id_col).alias("_id"), slot(t_ms, slide_ms).alias("_slot")).distinct()
     group = F.floor(F.col("_slot") / F.lit(group_slots)).cast("long")
-    own = base.withColumns({"_group": group, "_real": F.lit(True)})
-    context = (base.filter(F.col("_slot") - group * F.lit(group_slots) >= F.lit(group_slots - k))
-               .withColumns({"_group": group + F.lit(1), "_real": F.lit(False)}))
+    own = F.struct(group.alias("_group"), F.lit(True).alias("_real"))
+    context = F.struct((group + F.lit(1)).alias("_group"), F.lit(False).alias("_real"))
+    late = F.col("_slot") - group * F.lit(group_slots) >= F.lit(group_slots - k)
+    placed = base.select("*", F.inline(F.when(late, F.array(own, context)).otherwise(F.array(own))))
     w = Window.partitionBy(*keys, "_id", "_group").orderBy("_slot")
-    ordered = own.unionByName(context).withColumn("_prev", F.lag("_slot").over(w)).filter("_real")
+    ordered = placed.withColumn("_prev", F.lag("_slot").over(w)).filter("_real")
     first = F.when(F.col("_prev").isNull(), F.col("_slot") + F.lit(1)).otherwise(
         F.greatest(F.col("_slot") + F.lit(1), F.col("_prev") + F.lit(k + 1)))
     ends = ordered.withColumn("_end", F.explode(F.sequence(first, F.col("_slot") + F.lit(k))))
@@ -97,7 +98,7 @@ def _used_tiles(reports: DataFrame, zoom: int, t_col: str = "arrival_time") -> D
 
 
 def count_per_tile(reports: DataFrame, zoom: int = 23, length_ms: int = 20000, slide_ms: int = 2000,
-                   t_col: str = "arrival_time", watermark_ms: int = 2000) -> DataFrame:
+                   t_col: str = "arrival_time", watermark_ms: int | None = None) -> DataFrame:
     """Exact distinct vehicles per tile per sliding window: ``tile, value, timestamp``.
 
     A vehicle counts once per tile but in every tile it visited in the window.
@@ -117,7 +118,7 @@ def filled_tiles_exploded(reports: DataFrame, zoom: int = 23, length_ms: int = 4
 
 
 def filled_tiles(reports: DataFrame, zoom: int = 23, length_ms: int = 4000, slide_ms: int = 2000,
-                 t_col: str = "arrival_time", watermark_ms: int = 2000) -> DataFrame:
+                 t_col: str = "arrival_time", watermark_ms: int | None = None) -> DataFrame:
     """The sorted set of occupied tiles per window: ``set, timestamp``.
 
     One row per window with at least one usable report. The set is held in a
@@ -238,7 +239,7 @@ def hot_tiles_top_k(reports: DataFrame, zoom: int = 18, k: int = 10, length_ms:
 
 
 def approx_count_per_tile(reports: DataFrame, zoom: int = 23, length_ms: int = 20000, slide_ms: int = 2000,
-                          lg_config_k: int = 12) -> DataFrame:
+                          lg_config_k: int = 15) -> DataFrame:
     """HyperLogLog sketch estimate of distinct vehicles per tile and window.
 
     Same (tile, window) rows as :func:`count_per_tile`. Each group keeps a

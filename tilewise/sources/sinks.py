@@ -24,6 +24,11 @@ from pyspark.sql import functions as F
 
 from tilewise.schemas import REPORT_MESSAGES
 
+BatchWriter = Callable[[DataFrame, int], None]
+
+
+TOPIC_PARTITIONS = 16
+
 
 def topic_rows(df: DataFrame, topic: str, batch_id: int, keep_position: bool = False,
                value: str = "value") -> DataFrame:
@@ -31,15 +36,16 @@ def topic_rows(df: DataFrame, topic: str, batch_id: int, keep_position: bool = F
 
     With ``keep_position`` the source ``partition``, ``msg_offset`` and
     ``arrival_time`` are kept (one message out per message in), so replays map
-    to the same positions. Otherwise positions are assigned per batch:
-    partition = the task that wrote the row, offset = batch id in the high bits
-    and the row's index within the task in the low bits.
+    to the same positions. Otherwise positions are assigned per batch: messages
+    are dealt by their value to ``TOPIC_PARTITIONS`` partitions and numbered in
+    sorted order, with the batch id in the offset's high bits. A replayed batch
+    so gives every message its old position, whatever tasks it ran in.
     """
     if keep_position:
         return df.select(F.lit(topic).alias("topic"), "partition", "msg_offset",
                          F.lit(None).cast("string").alias("msg_key"), F.col(value).alias("value"), "arrival_time")
     mono = F.monotonically_increasing_id()
-    return df.select(
+    return df.repartition(TOPIC_PARTITIONS, value).sortWithinPartitions(value).select(
         F.lit(topic).alias("topic"),
         F.shiftright(mono, 33).cast("int").alias("partition"),
         (F.lit(batch_id).cast("long") * F.lit(1 << 31) + mono.bitwiseAND(F.lit((1 << 31) - 1))).alias("msg_offset"),
@@ -49,28 +55,24 @@ def topic_rows(df: DataFrame, topic: str, batch_id: int, keep_position: bool = F
     )
 
 
-def append_topic_batch(df: DataFrame, path: str, topic: str, batch_id: int, keep_position: bool = False,
+def append_topic_batch(df: DataFrame, path: str | BatchWriter, topic: str, batch_id: int, keep_position: bool = False,
                        value: str = "value") -> None:
-    """Append one batch of messages to a folder topic."""
+    """Append one batch of messages to a folder topic, or hand its (key, value) rows to a writer."""
+    if callable(path):
+        path(df.select(F.lit(None).cast("string").alias("key"), F.col(value).alias("value")), batch_id)
+        return
     rows = topic_rows(df, topic, batch_id, keep_position, value)
     rows.select(*REPORT_MESSAGES.fieldNames()).write.mode("append").parquet(path)
 
 
-def write_topic_stream(stream: DataFrame, path: str, checkpoint: str, topic: str, keep_position: bool = True,
-                       value: str = "value", trigger: dict | None = None):
+def write_topic_stream(stream: DataFrame, path: str, checkpoint: str, topic: str, value: str = "value",
+                       trigger: dict | None = None):
     """Start a query appending a stream of values to a folder topic, exactly once.
 
     Uses Spark's file sink, whose metadata log makes each batch visible exactly
-    once even across restarts.
+    once even across restarts. Messages keep their source positions.
     """
-    if keep_position:
-        rows = stream.select(F.lit(topic).alias("topic"), "partition", "msg_offset",
-                             F.lit(None).cast("string").alias("msg_key"), F.col(value).alias("value"), "arrival_time")
-    else:
-        rows = stream.select(F.lit(topic).alias("topic"), F.lit(0).alias("partition"),
-                             F.monotonically_increasing_id().alias("msg_offset"),
-                             F.lit(None).cast("string").alias("msg_key"), F.col(value).alias("value"),
-                             F.current_timestamp().alias("arrival_time"))
+    rows = topic_rows(stream, topic, 0, keep_position=True, value=value)
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(**(trigger or {"processingTime": "2 seconds"}))
     return writer.start(path)
@@ -81,6 +83,13 @@ def kafka_write_options(bootstrap_servers: str, topic: str) -> dict:
     return {"kafka.bootstrap.servers": bootstrap_servers, "topic": topic}
 
 
+def kafka_batch_writer(bootstrap_servers: str, topic: str) -> BatchWriter:
+    """Publishes the batches of a job to a Kafka topic, at least once (needs the Kafka connector)."""
+    def write(rows: DataFrame, batch_id: int) -> None:
+        rows.write.format("kafka").options(**kafka_write_options(bootstrap_servers, topic)).save()
+    return write
+
+
 def write_kafka_stream(stream: DataFrame, bootstrap_servers: str, topic: str, checkpoint: str,
                        value: str = "value", trigger: dict | None = None):
     """Append a stream of values to a Kafka topic, at least once (needs the Kafka connector)."""
@@ -90,8 +99,11 @@ def write_kafka_stream(stream: DataFrame, bootstrap_servers: str, topic: str, ch
     return writer.trigger(**(trigger or {"processingTime": "2 seconds"})).start()
 
 
-def append_keyed_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Append one batch to a merge-on-read keyed table under ``batch_id=N``."""
+def append_keyed_batch(df: DataFrame, path: str | BatchWriter, batch_id: int) -> None:
+    """Append one batch to a merge-on-read keyed table under ``batch_id=N``, or hand it to a database's writer."""
+    if callable(path):
+        path(df, batch_id)
+        return
     df.write.mode("append").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
@@ -100,8 +112,7 @@ def read_keyed_table(spark: SparkSession, path: str, keys: list[str], order: lis
     """The current table: per key, the row with the greatest ``order`` (then ``batch_id``).
 
     ``order`` columns rank rows first, the batch id breaks remaining ties, so a
-    later batch overwrites an equal version. Uses ``max_by`` over a struct, which
-    combines map-side and needs no sort.
+    later batch overwrites an equal version. Rows combine map-side before the shuffle.
     """
     table = spark.read.option("basePath", path).parquet(path)
     values = columns or [c for c in table.columns if c not in keys and c != "batch_id"]

@@ -34,7 +34,7 @@ def read_log(spark: SparkSession, log_path: str, stream: bool = False,
     return spark.read.schema(REPORT_MESSAGES).parquet(log_path)
 
 
-def select_topic(log: DataFrame, topic: str) -> DataFrame:
+def select_topic(log: DataFrame, topic: str, once: bool = True) -> DataFrame:
     """Messages of one topic, each once, as ``partition, msg_offset, value, arrival_ms, arrival_time``.
 
     Copies in the log share ``(partition, msg_offset)`` and are dropped by
@@ -42,14 +42,17 @@ def select_topic(log: DataFrame, topic: str) -> DataFrame:
     two columns only. Keying on the position (not the whole row) also keeps
     the decoders' validity predicates above the de-duplication, where the
     optimizer does not try to push them down.
+
+    Without ``once`` copies stay, and a stream keeps no state for them. That is
+    enough for jobs whose result copies don't change.
     """
     one_topic = log.filter(F.col("topic") == F.lit(topic))
-    return _shape(one_topic.dropDuplicates(["partition", "msg_offset"]))
+    return _shape(one_topic.dropDuplicates(["partition", "msg_offset"]) if once else one_topic)
 
 
-def read_topic(spark: SparkSession, log_path: str, topic: str, stream: bool = False) -> DataFrame:
-    """Subscribe to ``topic`` of a landed log, each message exactly once."""
-    return select_topic(read_log(spark, log_path, stream), topic)
+def read_topic(spark: SparkSession, log_path: str, topic: str, stream: bool = False, once: bool = True) -> DataFrame:
+    """Subscribe to ``topic`` of a landed log, each message exactly once (or with its copies)."""
+    return select_topic(read_log(spark, log_path, stream), topic, once)
 
 
 def kafka_options(bootstrap_servers: str, topic: str, group: str, starting_offsets: str = "latest") -> dict:
@@ -64,14 +67,16 @@ def kafka_options(bootstrap_servers: str, topic: str, group: str, starting_offse
 
 
 def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str, group: str,
-                     starting_offsets: str = "latest", stream: bool = True) -> DataFrame:
+                     starting_offsets: str | None = None, stream: bool = True) -> DataFrame:
     """Read a Kafka topic with the same columns as :func:`read_topic`.
 
     Offsets within a Kafka partition are unique, so no de-duplication is
-    needed; progress is kept in the query's checkpoint. Needs the Spark Kafka
+    needed; progress is kept in the query's checkpoint. Streams start at the
+    latest offsets and batches at the earliest, unless told otherwise. Needs the Spark Kafka
     connector on the classpath.
     """
     reader = spark.readStream if stream else spark.read
+    starting_offsets = starting_offsets or ("latest" if stream else "earliest")
     raw = reader.format("kafka").options(**kafka_options(bootstrap_servers, topic, group, starting_offsets)).load()
     return raw.select(
         F.col("partition").cast("int").alias("partition"),

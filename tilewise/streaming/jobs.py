@@ -50,6 +50,9 @@ class Trigger:
         return {"availableNow": True} if self.available_now else {"processingTime": self.interval}
 
 
+MOST_MS = 9 * 10**15  # about 285,000 years on either side of 1970
+
+
 def _quarantine(decoded: DataFrame, path: str, batch_id: int) -> None:
     bad = decoded.filter(~F.col("valid")).select("partition", "msg_offset", "arrival_time",
                                                  F.col("message").alias("value"), F.col("problem").alias("reason"))
@@ -105,10 +108,19 @@ def _decoded_stream(source: DataFrame, topic: str) -> DataFrame:
                       value="message", with_problem=True)
 
 
+def countable(decoded: DataFrame) -> DataFrame:
+    """Marks messages invalid whose time no window can hold: beyond what a timestamp's microseconds can say."""
+    if "timestamp" not in decoded.columns:
+        return decoded
+    outside = F.coalesce(~F.col("timestamp").between(-MOST_MS, MOST_MS), F.lit(False))
+    return decoded.withColumns({"valid": F.col("valid") & ~outside,
+                                "problem": F.when(outside, "timestamp outside window range").otherwise(F.col("problem"))})
+
+
 def start_quarantine(source: DataFrame, topic: str, quarantine: str, checkpoint: str,
                      trigger: Trigger = Trigger()) -> StreamingQuery:
     """Set a topic's invalid messages aside, with their problem, as they arrive."""
-    decoded = _decoded_stream(source, topic)
+    decoded = countable(_decoded_stream(source, topic))
     return (decoded.writeStream.foreachBatch(lambda b, i: _quarantine(b, quarantine, i))
             .option("checkpointLocation", checkpoint).trigger(**trigger.options()).start())
 
@@ -117,14 +129,14 @@ def start_save_events(source: DataFrame, table: str, checkpoint: str, quarantine
                       trigger: Trigger = Trigger()) -> StreamingQuery:
     """Enriched-event topic -> keyed events table ``(id, timestamp)``, snake_case columns.
 
-    Each row carries its message's ``arrival_ms, partition, msg_offset`` as the
+    Each row carries its message's ``arrival_time, partition, msg_offset`` as the
     version, so the latest delivery of a key wins whatever batch it lands in.
     """
     decoded = _decoded_stream(source, EVENTS_TOPIC)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         good = batch.filter("valid").withColumnsRenamed(STORAGE_RENAMES)
-        sinks.append_keyed_batch(good.select(*STORED_EVENT_COLUMNS, "arrival_ms", "partition", "msg_offset"),
+        sinks.append_keyed_batch(good.select(*STORED_EVENT_COLUMNS, "arrival_time", "partition", "msg_offset"),
                                  table, batch_id)
         if quarantine:
             _quarantine(batch, quarantine, batch_id)
@@ -135,7 +147,7 @@ def start_save_events(source: DataFrame, table: str, checkpoint: str, quarantine
 
 def read_stored_events(spark, table: str) -> DataFrame:
     """The stored events table: latest delivery per ``(id, timestamp)``."""
-    return sinks.read_keyed_table(spark, table, ["id", "timestamp"], ["arrival_ms", "partition", "msg_offset"],
+    return sinks.read_keyed_table(spark, table, ["id", "timestamp"], ["arrival_time", "partition", "msg_offset"],
                                   [c for c in STORED_EVENT_COLUMNS if c not in ("id", "timestamp")]).select(
         *STORED_EVENT_COLUMNS)
 
@@ -166,7 +178,7 @@ def start_count_per_tile(source: DataFrame, out_topic: str, checkpoint: str, len
     the exact counts. Run :func:`start_quarantine` beside it to keep the
     invalid messages.
     """
-    valid = _decoded_stream(source, EVENTS_TOPIC).filter("valid")
+    valid = countable(_decoded_stream(source, EVENTS_TOPIC)).filter("valid")
     counts = tile_count_stream(valid, length_ms, slide_ms, watermark_ms)
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -183,7 +195,7 @@ def start_save_counts(source: DataFrame, table: str, checkpoint: str, quarantine
     decoded = _decoded_stream(source, COUNTS_TOPIC)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        good = batch.filter("valid").select("tile", "value", "timestamp", "arrival_ms", "partition", "msg_offset")
+        good = batch.filter("valid").select("tile", "value", "timestamp", "arrival_time", "partition", "msg_offset")
         sinks.append_keyed_batch(good, table, batch_id)
         if quarantine:
             _quarantine(batch, quarantine, batch_id)
@@ -194,7 +206,7 @@ def start_save_counts(source: DataFrame, table: str, checkpoint: str, quarantine
 
 def read_stored_counts(spark, table: str) -> DataFrame:
     """The stored counts table: latest delivery per ``(tile, timestamp)``."""
-    return sinks.read_keyed_table(spark, table, ["tile", "timestamp"], ["arrival_ms", "partition", "msg_offset"],
+    return sinks.read_keyed_table(spark, table, ["tile", "timestamp"], ["arrival_time", "partition", "msg_offset"],
                                   ["value"]).select("tile", "value", "timestamp")
 
 
@@ -202,7 +214,7 @@ def start_filled_tiles(source: DataFrame, out_topic: str, checkpoint: str, lengt
                        slide_ms: int = 2000, watermark_ms: int | None = None,
                        trigger: Trigger = Trigger()) -> StreamingQuery:
     """Enriched topic -> occupied-tile set messages ``{set, timestamp}`` per window (update mode)."""
-    valid = _decoded_stream(source, EVENTS_TOPIC).filter("valid")
+    valid = countable(_decoded_stream(source, EVENTS_TOPIC)).filter("valid")
     timed, window = _windowed(valid, length_ms, slide_ms, watermark_ms)
     sets = timed.groupBy(window).agg(F.array_sort(F.collect_set("quadKey")).alias("set"))
     sets = sets.select("set", F.unix_millis(F.col("_w.end")).alias("timestamp"))
@@ -216,6 +228,6 @@ def start_filled_tiles(source: DataFrame, out_topic: str, checkpoint: str, lengt
 
 
 def latest_per_key(decoded: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """Latest decoded message per key, by ``arrival_ms, partition, msg_offset``."""
-    winner = F.max_by(F.struct(*values), F.struct("arrival_ms", "partition", "msg_offset"))
+    """Latest decoded message per key, by ``arrival_time, partition, msg_offset``."""
+    winner = F.max_by(F.struct(*values), F.struct("arrival_time", "partition", "msg_offset"))
     return decoded.groupBy(*keys).agg(winner.alias("_v")).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tilewise.session import STREAMING_CONF, build_session, checkpoint_root
-from tilewise.sources import topics
+from tilewise.sources import sinks, topics
 from tilewise.streaming import jobs
 
 # Job name -> (topic it reads, topic or table it writes).
@@ -44,6 +44,8 @@ class JobConfig:
     state: str | None = None
     bootstrap_servers: str | None = None
     input_topic: str | None = None
+    output_topic: str | None = None
+    starting_offsets: str | None = None
     strict: bool = True
     watermark_ms: int | None = None
     trigger: jobs.Trigger = field(default_factory=jobs.Trigger)
@@ -52,10 +54,10 @@ class JobConfig:
 def _input(spark: SparkSession, cfg: JobConfig) -> DataFrame:
     topic = cfg.input_topic or JOBS[cfg.name][0]
     if cfg.bootstrap_servers:
-        return topics.read_kafka_topic(spark, cfg.bootstrap_servers, topic, group=cfg.name)
+        return topics.read_kafka_topic(spark, cfg.bootstrap_servers, topic, cfg.name, cfg.starting_offsets)
     if not cfg.source:
         raise ValueError("either a source folder or bootstrap servers is needed")
-    return topics.read_topic(spark, cfg.source, topic, stream=True)
+    return topics.read_topic(spark, cfg.source, topic, stream=True, once=False)
 
 
 def start_job(spark: SparkSession, cfg: JobConfig) -> list[StreamingQuery]:
@@ -64,6 +66,8 @@ def start_job(spark: SparkSession, cfg: JobConfig) -> list[StreamingQuery]:
         raise ValueError(f"unknown job {cfg.name!r}; known: {', '.join(JOBS)}")
     state = cfg.state or f"{checkpoint_root(spark)}/tilewise/jobs/{cfg.name}"
     out = cfg.out or f"{state}/out"
+    if cfg.output_topic and cfg.bootstrap_servers:
+        out = sinks.kafka_batch_writer(cfg.bootstrap_servers, cfg.output_topic)
     src = _input(spark, cfg)
     if cfg.name == "enrich":
         return [jobs.start_enrich(src, out, f"{state}/checkpoint", quarantine=f"{state}/quarantine",
@@ -90,6 +94,8 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--source", help="landed message log or folder topic to read")
     p.add_argument("--bootstrap-servers", help="Kafka brokers to read from instead")
     p.add_argument("--input-topic", help="topic to read (defaults per job)")
+    p.add_argument("--output-topic", help="Kafka topic to publish to instead of a folder")
+    p.add_argument("--starting-offsets", help="where a first run starts in Kafka: earliest, latest or JSON offsets")
     p.add_argument("--out", help="folder topic or table to write")
     p.add_argument("--state", help="folder for checkpoints and quarantine")
     p.add_argument("--lenient", action="store_true", help="quarantine invalid raw reports instead of failing")
@@ -98,10 +104,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
     a = p.parse_args(argv)
     spark = build_session(app_name=f"tilewise-{a.job}", conf=STREAMING_CONF)
-    cfg = JobConfig(a.job, a.source, a.out, a.state, a.bootstrap_servers, a.input_topic, not a.lenient,
-                    a.watermark_ms, jobs.Trigger(a.interval, a.once))
-    for q in start_job(spark, cfg):
-        q.awaitTermination()
+    cfg = JobConfig(a.job, a.source, a.out, a.state, a.bootstrap_servers, a.input_topic, a.output_topic, a.starting_offsets,
+                    not a.lenient, a.watermark_ms, jobs.Trigger(a.interval, a.once))
+    queries = start_job(spark, cfg)
+    while any(q.isActive for q in queries):  # a failure of any query ends the job
+        spark.streams.awaitAnyTermination()
+        spark.streams.resetTerminated()
 
 
 if __name__ == "__main__":

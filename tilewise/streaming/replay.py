@@ -36,8 +36,8 @@ def _log_path(tables_dir: str) -> str:
     return table_path(tables_dir, "report_messages")
 
 
-def _source(spark: SparkSession, log_path: str, topic: str) -> DataFrame:
-    return topics.read_topic(spark, log_path, topic, stream=True)
+def _source(spark: SparkSession, log_path: str, topic: str, once: bool = False) -> DataFrame:
+    return topics.read_topic(spark, log_path, topic, stream=True, once=once)
 
 
 def _enrich(spark: SparkSession, tables_dir: str, strict: bool, base: str) -> dict:
@@ -82,7 +82,7 @@ def job_save_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _latest_counts(spark: SparkSession, topic_path: str) -> DataFrame:
     decoded = msg.decode(topics.read_topic(spark, topic_path, jobs.COUNTS_TOPIC), jobs.COUNTS_TOPIC,
-                         keep=("partition", "msg_offset", "arrival_ms"))
+                         keep=("partition", "msg_offset", "arrival_time"))
     return jobs.latest_per_key(decoded.filter("valid"), ["tile", "timestamp"], ["value"]).select("tile", "value", "timestamp")
 
 
@@ -117,7 +117,7 @@ def job_filled_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
                                 f"{base}/checkpoint_quarantine", trigger=ONCE)
     _run(sets, bad)
     decoded = msg.decode(topics.read_topic(spark, f"{base}/topic", jobs.FILLED_TOPIC), jobs.FILLED_TOPIC,
-                         keep=("partition", "msg_offset", "arrival_ms"))
+                         keep=("partition", "msg_offset", "arrival_time"))
     return jobs.latest_per_key(decoded.filter("valid"), ["timestamp"], ["set"]).select("set", "timestamp")
 
 
@@ -137,8 +137,8 @@ def raw_to_stored_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_topic(spark: SparkSession, tables_dir: str, topic: str = jobs.EVENTS_TOPIC) -> DataFrame:
     """Republish one topic to a folder topic through the exactly-once file sink; returns the sink."""
     base = scratch_path(spark, "write_topic")
-    q = sinks.write_topic_stream(_source(spark, _log_path(tables_dir), topic), f"{base}/topic",
-                                 f"{base}/checkpoint", topic, keep_position=True, trigger=ONCE.options())
+    q = sinks.write_topic_stream(_source(spark, _log_path(tables_dir), topic, once=True), f"{base}/topic",
+                                 f"{base}/checkpoint", topic, trigger=ONCE.options())
     _run(q)
     return spark.read.parquet(f"{base}/topic").select("value", "msg_key")
 
