@@ -7,3 +7,10 @@ def test_count_per_tile_matches_sql(spark, tables_dir):
     assert df.columns == ["tile", "value", "timestamp"]
     expected = duckdb_frame(sql.statement("count_per_tile"), tables_dir)
     assert_same_rows(spark_frame(df), expected)
+
+
+def test_counts_are_planned_with_one_scan(spark, small_dir):
+    plan = windows.count_per_tile(spark, small_dir)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1
+    plan = windows.count_per_tile(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") <= 3
