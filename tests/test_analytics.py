@@ -50,7 +50,7 @@ def test_clusters_match_union_find(spark, small_dir):
 
 def test_box_overlaps_match_explicit_covers(spark, tables_dir):
     wa = read_table(spark, tables_dir, "watch_areas")
-    got = {(r["area_a"], r["area_b"]): r["shared_tiles"] for r in box_overlaps(wa, 16).collect()}
+    got = {(r["area_a"], r["area_b"]): r["shared_tiles"] for r in box_overlaps(wa, 16, max_tiles=1_000_000).collect()}
     cover = tiles_op.cover_boxes(wa.withColumn("zoom", F.lit(16)), max_tiles=1_000_000)
     a, b = cover.alias("a"), cover.alias("b")
     pairs = (a.join(b, (F.col("a.tile") == F.col("b.tile")) & (F.col("a.area_id") < F.col("b.area_id")))
