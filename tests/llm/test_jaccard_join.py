@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from tilewise.llm.jaccard_join import drop_near_duplicates, near_duplicate_components, signatures
+from tilewise.llm.jaccard_join import COUNTER_BITS, cheapest, drop_near_duplicates, most_different, near_duplicate_components, segment_contents
 
 
 def shingles(text, width):
@@ -55,16 +55,25 @@ def test_components_equal_all_pairs(spark, width, percent):
     assert found == brute(rows, width, percent)
 
 
+def index_keys(s, percent, counters):
+    contents, dearer = segment_contents(s, percent)
+    owner = np.repeat(np.arange(len(contents)), [len(c) for c in contents])
+    needed = np.full(len(contents), most_different(len(s), percent) + 1)
+    contents = np.concatenate(contents)
+    return np.concatenate((contents[cheapest(contents, owner, needed, counters)], dearer))
+
+
 @pytest.mark.parametrize("percent", [80, 90])
 def test_linked_sets_always_share_a_key(percent):
     rng = np.random.default_rng(3)
+    counters = rng.integers(0, 9, 1 << COUNTER_BITS)
     for _ in range(4000):
         n = int(rng.integers(1, 80))
         s = rng.integers(0, 2**63, n).astype(np.uint64) * np.uint64(2)
         t = np.concatenate((s[rng.integers(0, n // 9 + 1):], rng.integers(0, 2**63, rng.integers(0, n // 9 + 1)).astype(np.uint64)))
         a, b = np.unique(s), np.unique(t)
         if len(b) and 100 * len(np.intersect1d(a, b)) >= percent * len(np.union1d(a, b)):
-            assert np.intersect1d(signatures(a, percent), signatures(b, percent)).size
+            assert np.intersect1d(index_keys(a, percent, counters), index_keys(b, percent, counters)).size
 
 
 def test_one_document_of_each_component_stays(spark):
