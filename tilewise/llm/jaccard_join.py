@@ -187,7 +187,8 @@ def size_fits(percent: int):
 
 def sketch_fits(percent: int):
     """Whether two sets' sketches allow a link."""
-    bits = sum((F.bit_count(F.get("a", F.lit(k)).bitwiseXOR(F.get("b", F.lit(k)))) for k in range(SKETCH)), F.lit(0))
+    differing = F.zip_with("a", "b", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    bits = F.aggregate(differing, F.lit(0), lambda total, n: total + n)
     return (100 + percent) * bits <= (100 - percent) * (F.col("n_u") + F.col("n_v"))
 
 
