@@ -40,3 +40,25 @@ def test_every_long_passage_is_covered(spark):
     assert all(expected[i] <= found[i] for i in expected)
     assert sum(len(found[i] - parts[i]) for i in expected) <= 0.005 * sum(map(len, found.values()))  # a word more where a byte agrees by chance
     assert shared_passages(docs.limit(0)).count() == 0
+
+
+def test_passages_that_stand_twice_in_a_document(spark):
+    rng = random.Random(10)
+    words = lambda n: [f"w{rng.randrange(10**6)}" for _ in range(n)]
+    passage, rows = words(120), []
+    for i in range(40):
+        snippet = rng.randrange(90)
+        parts = [words(30), passage[snippet : snippet + 30], words(9), passage, words(rng.randrange(40)), *[passage, words(5)] * rng.randrange(3)]
+        rows.append((i, " ".join(sum(parts, []))))
+    rows += [(40, " ".join([*passage, *words(3)] * 60)), (41, "same " * 300), (42, "same " * 200 + "end")]
+    expected, found = shared(rows, 50), defaultdict(set)
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    batch = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    for size in (batch, "7"):
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+        found.clear()
+        for r in shared_passages(docs).collect():
+            assert r.other_id != r.doc_id
+            found[r.doc_id].update(range(r.first_word, r.end_word))
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", batch)
+        assert all(expected[i] <= found[i] for i in expected)

@@ -3,8 +3,9 @@
 Only suffixes at minimiser positions are kept: in every stretch of ``STEP``
 word positions the one whose next ``KEY`` words hash lowest. The choice depends on
 content alone, so copies of a passage keep the same suffixes. These are sorted
-over the whole corpus, neighbours with the same key are compared, and each
-match is extended to the right and left. A second order, by the words to the
+over the whole corpus, each is compared with the nearest one of another document
+before and after it that has the same key, and each match is extended to the
+right and left. A second order, by the words to the
 left, finds the neighbour that reaches farthest that way.
 
 A passage of ``LEAST_WORDS`` words or more always holds a kept suffix whose key
@@ -38,7 +39,7 @@ def slid(values: np.ndarray, width: int, pick) -> np.ndarray:
 
 
 def kept_positions(part: TextSlice, h: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Words where kept suffixes begin, their documents and keys; each key once per document."""
+    """Words where kept suffixes begin, their documents and keys."""
     top = np.uint64(2**64 - 1)
     keys = np.full(len(h) + 2 * STEP, top)
     windows = rolling(h, KEY)
@@ -48,10 +49,6 @@ def kept_positions(part: TextSlice, h: np.ndarray) -> tuple[np.ndarray, np.ndarr
     lowest = slid(slid(keys, STEP, np.minimum), STEP, np.maximum)  # over the stretches that a position belongs to
     own = keys[STEP - 1 : STEP - 1 + len(lowest)]
     at = np.flatnonzero((own == lowest) & (own != top)) - 1
-    order = np.lexsort((at, own[at + 1], docs[at]))
-    at = at[order]
-    fresh = np.append(True, (docs[at][1:] != docs[at][:-1]) | (own[at + 1][1:] != own[at + 1][:-1]))[: len(at)]
-    at = at[fresh]
     return at, docs[at], own[at + 1]
 
 
@@ -68,9 +65,9 @@ def suffixes(docs: DataFrame) -> DataFrame:
                 h = part.hashes()
                 at, owner, keys = kept_positions(part, h)
                 letters = np.pad((h >> np.uint64(56)).astype(np.uint8), REACH + KEY)
-                around = lambda first: letters[(at + REACH + KEY)[:, None] + first]
+                spans = np.lib.stride_tricks.sliding_window_view(letters, REACH)
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(keys.view(np.int64)), bytes_column(around(KEY + np.arange(REACH))), bytes_column(around(-1 - np.arange(REACH))),
+                    pa.array(keys.view(np.int64)), bytes_column(spans[at + REACH + 2 * KEY]), bytes_column(spans[at + KEY][:, ::-1]),
                     batch.column(0).take(pa.array(begin + owner)), pa.array(at - part.first[owner], pa.int32()),
                     pa.array(np.minimum(part.first[owner + 1] - at - KEY, REACH), pa.int32()), pa.array(np.minimum(at - part.first[owner], REACH), pa.int32()),
                 ], [x.split()[0] for x in SUFFIX.split(", ")])
@@ -78,50 +75,61 @@ def suffixes(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(keep, SUFFIX)
 
 
-def reach(rows: pa.Table, side: str) -> np.ndarray:
-    """How many words each row shares with the next one on a side."""
-    room = rows.column(f"{side}_room").to_numpy()
-    letters = np.frombuffer(b"".join(rows.column(side).to_pylist()), np.uint8).reshape(-1, REACH)
-    same = np.cumprod(letters[1:] == letters[:-1], axis=1, dtype=np.uint8).sum(1)
-    return np.minimum(same, np.minimum(room[1:], room[:-1]))
+def run_starts(rows: pa.Table) -> np.ndarray:
+    """Where runs of rows with the same key and document begin."""
+    key, doc = rows.column("key").to_numpy(), rows.column("doc_id").to_numpy()
+    return np.flatnonzero(np.append(True, (key[1:] != key[:-1]) | (doc[1:] != doc[:-1])))
 
 
-def matches(rows: pa.Table) -> pa.Table:
-    """Extended matches between neighbours of sorted suffixes, told for both."""
+def matches(rows: pa.Table, begin: np.ndarray, told: int = 0) -> pa.Table:
+    """Extended matches of sorted suffixes with the nearest ones of another document.
+
+    ``begin`` has the starts of runs. The first ``told`` rows are not compared with earlier ones again.
+    """
     key, doc, at = (rows.column(c).to_numpy() for c in ("key", "doc_id", "at"))
-    right, left = reach(rows, "right"), reach(rows, "left")
-    pair = np.flatnonzero((key[1:] == key[:-1]) & (doc[1:] != doc[:-1]))
-    own, other = np.concatenate((pair, pair + 1)), np.concatenate((pair + 1, pair))
-    left, right = np.tile(left[pair], 2), np.tile(right[pair], 2)
-    return pa.table({"doc_id": doc[own], "first_word": (at[own] - left).astype(np.int32), "end_word": (at[own] + KEY + right).astype(np.int32), "other_id": doc[other]})
+    run = np.repeat(np.arange(len(begin)), np.diff(np.append(begin, len(key))))
+    late, early = np.arange(max(told, np.append(begin, len(key))[1]), len(key)), np.arange(begin[-1])
+    own, other = np.concatenate((late, early)), np.concatenate((begin[run[late]] - 1, begin[run[early] + 1]))
+    same = key[own] == key[other]
+    own, other = own[same], other[same]
+
+    def reach(side: str) -> np.ndarray:
+        room = rows.column(f"{side}_room").to_numpy()
+        letters = np.frombuffer(b"".join(rows.column(side).to_pylist()), np.uint8).reshape(-1, REACH)
+        shared = np.cumprod(letters[own] == letters[other], axis=1, dtype=np.uint8).sum(1)
+        return np.minimum(shared, np.minimum(room[own], room[other]))
+
+    return pa.table({"doc_id": doc[own], "first_word": (at[own] - reach("left")).astype(np.int32), "end_word": (at[own] + KEY + reach("right")).astype(np.int32), "other_id": doc[other]})
 
 
 def neighbours(ordered: DataFrame) -> DataFrame:
-    """Compares every row with the next. Each partition's first and last row come back
-    as they are (with ``key``), to be compared across partitions."""
+    """Compares every row with the nearest ones of other documents. Each partition's first and last run of
+    a document, with the row next to it, come back as they are (in ``edge``), to be compared across partitions."""
     names = [x.split()[0] for x in SUFFIX.split(", ")]
     schema = "doc_id long, first_word int, end_word int, other_id long, edge struct<" + SUFFIX.replace(" ", ":").replace(",:", ",") + ">"
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = first = None
+        held, opened = None, False  # the last run, which may go on, and the row before it
 
-        def edge(row: pa.Table) -> pa.RecordBatch:
-            nothing = [pa.nulls(1, t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64())]
-            return pa.RecordBatch.from_arrays([*nothing, row.to_struct_array().combine_chunks()], ["doc_id", "first_word", "end_word", "other_id", "edge"])
+        def edge(rows: pa.Table) -> pa.RecordBatch:
+            nothing = [pa.nulls(rows.num_rows, t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64())]
+            return pa.RecordBatch.from_arrays([*nothing, rows.combine_chunks().to_struct_array().combine_chunks()], ["doc_id", "first_word", "end_word", "other_id", "edge"])
 
         for batch in batches:
             if batch.num_rows == 0:
                 continue
             rows = pa.Table.from_batches([batch])
-            if first is None:
-                first = rows.slice(0, 1)
-                yield edge(first)
-            found = matches(rows if last is None else pa.concat_tables([last, rows]))
-            last = rows.slice(rows.num_rows - 1)
-            for part in found.to_batches():
+            told = 0 if held is None else held.num_rows
+            rows = rows if held is None else pa.concat_tables([held, rows])
+            begin = run_starts(rows)
+            if not opened and len(begin) > 1:
+                opened = True
+                yield edge(rows.slice(0, begin[1] + 1))
+            for part in matches(rows, begin, told).to_batches():
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.nulls(part.num_rows, edge_type)], [*part.schema.names, "edge"])
-        if last is not None:
-            yield edge(last)
+            held = rows.slice(max(begin[-1] - 1, 0))
+        if held is not None:
+            yield edge(held)
 
     edge_type = pa.struct([(n, {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}[x.split()[1]]) for n, x in zip(names, SUFFIX.split(", "))])
     return ordered.mapInArrow(compare, schema)
@@ -130,7 +138,7 @@ def neighbours(ordered: DataFrame) -> DataFrame:
 def all_neighbours(rows: DataFrame, side: str) -> DataFrame:
     """Matches of neighbours in the order of keys and then of the words on one side.
 
-    Ranges of the order are dealt out, so a frequent key is spread over tasks. Only their edge rows meet in one task.
+    Ranges of the order are dealt out, so a frequent key is spread over tasks. Only the rows at their edges meet in one task.
     """
     order = ["key", side, "doc_id", "at"]
     found = stored(neighbours(rows.repartitionByRange(*order).sortWithinPartitions(*order)), "matches")
