@@ -1,28 +1,34 @@
 """Repeated passages against a plain scan in rank order."""
 
 import random
+from itertools import groupby
 
 from tilewise.llm.line_dedup import UNIT, repeated_passages, without_repeats
 
 
 def brute(rows, least):
-    first, found = {}, []
+    first, lines, found = {}, set(), []
     for doc_id, text in sorted(rows, key=lambda r: r[0]):
-        run, number = None, -1
-        for m in UNIT.finditer(text or ""):
-            words = m[0].lower().split()
-            if not words:
-                continue
-            number += 1
-            owner = first.setdefault(tuple(words), (doc_id, m.start()))
-            if owner == (doc_id, m.start()):
-                run = None
-            elif run:
-                run[2:4] = m.end(), run[3] + len(words)
+        units, at = [], 0
+        for line in (text or "").split("\n"):
+            cut = [(at + m.start(), at + m.end(), m[0].lower().split()) for m in UNIT.finditer(line)]
+            whole = tuple(w for *_, words in cut for w in words)
+            for start, end, words in cut:
+                if words:
+                    owner = first.setdefault(tuple(words), (doc_id, start))
+                    units.append((start, end, len(words), owner[0], owner != (doc_id, start), whole in lines))
+            lines.add(whole)
+            at += len(line) + 1
+        gone = set()
+        for repeated, run in groupby(range(len(units)), lambda k: units[k][4]):
+            run = list(run)
+            gone |= {k for k in run if repeated and (units[k][5] or sum(units[j][2] for j in run) >= least)}
+        for k in sorted(gone):
+            if k - 1 in gone:
+                found[-1][2:4] = units[k][1], found[-1][3] + units[k][2]
             else:
-                run = [doc_id, m.start(), m.end(), len(words), owner[0]]
-                found.append(run)
-    return sorted(tuple(r) for r in found if r[3] >= least)
+                found.append([doc_id, *units[k][:4]])
+    return sorted(tuple(r) for r in found)
 
 
 def test_passages_equal_a_plain_scan(spark):
@@ -41,3 +47,9 @@ def test_cut_texts_keep_the_rest(spark):
     assert out.columns == docs.columns
     assert [r.text for r in sorted(out.collect())] == ["Same words here. Own é part.", "New!\nEnd", None]
     assert repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_short_lines_go_and_short_sentences_in_new_lines_stay(spark):
+    rows = [(1, "Read more\nOne fact. I agree.\nShare. Print."), (2, "Read  more\nI agree. Another fact.\nshare. print.\nI agree."), (3, "I agree.\nPrint.\nread more")]
+    out = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.text for r in sorted(out)] == [rows[0][1], "\nI agree. Another fact.\n\nI agree.", "\nPrint.\n"]
