@@ -5,7 +5,7 @@ import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tilewise.llm.decontaminate import WORD_BYTES
-from tilewise.llm.recurrent import Network, windows, word_features
+from tilewise.llm.recurrent import Network, trained, windows, word_features
 from tilewise.llm.toxicity import document_toxicity, train_toxicity, with_toxicity
 from tilewise.llm.words import text_slices
 
@@ -41,6 +41,19 @@ def test_windows_cover_all_words():
     assert sorted(set(docs)) == [1, 2, 3, 5]
 
 
+def test_unseen_compounds_of_known_words_count():
+    # Insults and sentences are made up for the test.
+    rng = np.random.default_rng(3)
+    plain = [a + b for a in ("gar", "win", "mar", "tel", "bro", "lan") for b in ("den", "ter", "ket", "ling", "ther", "tern")]
+    text = lambda *extra: " ".join(rng.permutation([*rng.choice(plain, 8), *extra]))
+    labels = np.arange(400) % 2
+    _, part = next(text_slices(pa.array([text(*["idiot"] * k) for k in labels]), WORD_BYTES))
+    network = trained(part, labels)
+    _, part = next(text_slices(pa.array([text(w) for w in ("superidiot", "Vollidiot", "megaultraidiots", "supermarket", "Vollmond", "megaultrasound")]), WORD_BYTES))
+    score = network.document_scores(part)
+    assert score[:3].min() > 0.7 > 0.5 > score[3:].max(), score
+
+
 def test_held_out_documents(spark, tables_dir):
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
     scored = document_toxicity(spark, tables_dir)
