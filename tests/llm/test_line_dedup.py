@@ -53,3 +53,10 @@ def test_short_lines_go_and_short_sentences_in_new_lines_stay(spark):
     rows = [(1, "Read more\nOne fact. I agree.\nShare. Print."), (2, "Read  more\nI agree. Another fact.\nshare. print.\nI agree."), (3, "I agree.\nPrint.\nread more")]
     out = without_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert [r.text for r in sorted(out)] == [rows[0][1], "\nI agree. Another fact.\n\nI agree.", "\nPrint.\n"]
+
+
+def test_rows_that_share_an_id_are_cut_by_their_own_text(spark):
+    rows = [(1, "Shared line\nFirst text.", "a"), (1, "Unique stuff here", "b"), (1, "Unique stuff here", "b"), (2, "Shared line\nMore", "c"), (None, "Shared line", "d")]
+    out = without_repeats(spark.createDataFrame(rows, "doc_id long, text string, _cuts string"))
+    assert out.columns == ["doc_id", "text", "_cuts"]
+    assert sorted((r.text, r._cuts) for r in out.collect()) == [("\nMore", "c"), ("Shared line", "d"), ("Shared line\nFirst text.", "a"), ("Unique stuff here", "b"), ("Unique stuff here", "b")]

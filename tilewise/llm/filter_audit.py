@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewise.llm.storage import stored
 from tilewise.llm.words import TextSlice, text_slices
 from tilewise.sources.tables import read_table
 
@@ -141,7 +142,7 @@ def audit_filters(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
     and parts count as empty. A row without doc_id has no label, fails E never and makes
     no other row fail it. Repeated rows count as often as they occur. No rows, no result.
     """
-    rows = judged(docs, doc_id, text, part)
+    rows = stored(judged(docs, doc_id, text, part), "judged")
     first = rows.where("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("is_first", F.lit(True))
     known = labels.groupBy("doc_id").agg(F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
     rows = rows.join(first, ["doc_id", "digest"], "left").join(known, "doc_id", "left")

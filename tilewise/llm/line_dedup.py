@@ -30,7 +30,9 @@ def digest(words: list[str]) -> bytes:
 
 
 def text_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """(doc_id, unit, start, end, words, kind, a, b): each unit's number, offsets in code points, length and 128-bit digest.
+    """(doc_id, version, unit, start, end, words, kind, a, b): each unit's number, offsets in code points, length and 128-bit digest.
+
+    ``version`` is a hash of the whole text, which tells rows with the same doc_id apart.
 
     Lines of several sentences have a row of their own, with the number of their first unit.
     Case and white space don't count. Units without words are skipped.
@@ -38,7 +40,7 @@ def text_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for key, content in zip(batch.column(0), batch.column(1)):
+            for key, version, content in zip(*batch.columns):
                 rows, digests, line, unit, first = [], [], [], 0, 0
                 for m in UNIT.finditer(content.as_py() or ""):
                     if words := m[0].lower().split():
@@ -56,10 +58,10 @@ def text_units(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> D
                 if rows:
                     numbers = np.array(rows, np.int32).T
                     halves = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-                    yield pa.RecordBatch.from_arrays([pa.repeat(key, len(rows)), *map(pa.array, numbers), *map(pa.array, np.ascontiguousarray(halves))],
-                                                     ["doc_id", "unit", "start", "end", "words", "kind", "a", "b"])
+                    yield pa.RecordBatch.from_arrays([pa.repeat(key, len(rows)), pa.repeat(version, len(rows)), *map(pa.array, numbers), *map(pa.array, np.ascontiguousarray(halves))],
+                                                     ["doc_id", "version", "unit", "start", "end", "words", "kind", "a", "b"])
 
-    return docs.select(doc_id, text).mapInArrow(cut, "doc_id long, unit int, start int, end int, words int, kind int, a long, b long")
+    return docs.select(F.col(doc_id).cast("long"), F.xxhash64(text), text).mapInArrow(cut, "doc_id long, version long, unit int, start int, end int, words int, kind int, a long, b long")
 
 
 def joined(doc: np.ndarray, unit: np.ndarray) -> np.ndarray:
@@ -70,8 +72,8 @@ def joined(doc: np.ndarray, unit: np.ndarray) -> np.ndarray:
 def removed(batch: pa.RecordBatch, least_words: int) -> pa.RecordBatch:
     """The passages to remove from documents, given with the list of their repeated units."""
     names = ("start", "end", "unit", "words", "kind", "whole", "kept_doc_id")
-    doc = np.repeat(np.arange(batch.num_rows), batch.column(1).value_lengths().to_numpy(zero_copy_only=False))
-    rows = dict(zip(names, (c.to_numpy(zero_copy_only=False) for c in batch.column(1).flatten().flatten())), doc=doc)
+    doc = np.repeat(np.arange(batch.num_rows), batch.column(2).value_lengths().to_numpy(zero_copy_only=False))
+    rows = dict(zip(names, (c.to_numpy(zero_copy_only=False) for c in batch.column(2).flatten().flatten())), doc=doc)
     rows["place"] = (doc << 32) + rows["start"]
     lines = {k: v[(rows["kind"] == LINE) & rows["whole"]] for k, v in rows.items()}
     _, order = np.unique(np.where(rows["kind"] == LINE, -1, rows["place"]), return_index=True)
@@ -87,8 +89,8 @@ def removed(batch: pa.RecordBatch, least_words: int) -> pa.RecordBatch:
     begin = joined(rows["doc"], rows["unit"])
     end = np.append(begin[1:], len(rows["doc"]))[: len(begin)] - 1
     words = np.add.reduceat(rows["words"], begin) if len(begin) else rows["words"]
-    return pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(rows["doc"][begin])), pa.array(rows["start"][begin]), pa.array(rows["end"][end]),
-                                       pa.array(words.astype(np.int32)), pa.array(rows["kept_doc_id"][begin])], ["doc_id", "start", "end", "words", "kept_doc_id"])
+    return pa.RecordBatch.from_arrays([*(batch.column(k).take(pa.array(rows["doc"][begin])) for k in (0, 1)), pa.array(rows["start"][begin]), pa.array(rows["end"][end]),
+                                       pa.array(words.astype(np.int32)), pa.array(rows["kept_doc_id"][begin])], ["doc_id", "version", "start", "end", "words", "kept_doc_id"])
 
 
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -97,27 +99,34 @@ def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFr
     Lines that occur earlier as whole lines are removed whatever their length. Other
     sentences that occur earlier are removed where ``least_words`` words or more repeat in
     a row. Neighbours form one passage. Null and empty texts have none; rows
-    without doc_id are left out, and rows that share one count as one document.
+    without doc_id are left out. Rows that share one are told apart by their texts; exact copies count as one.
     """
+    return versioned_passages(docs, least_words).drop("version")
+
+
+def versioned_passages(docs: DataFrame, least_words: int) -> DataFrame:
+    """:func:`repeated_passages` with the hash of the text that each was found in."""
     units = stored(text_units(docs.where(F.col("doc_id").isNotNull())), "units")
-    place = F.struct("doc_id", "start")
+    place = F.struct("doc_id", "version", "start")
     first = units.groupBy("a", "b").agg(F.min(place).alias("first"), F.max(place).alias("last"), F.min(F.when(F.col("kind") != PART, place)).alias("first_line"))
     first = stored(first.where("first <> last").drop("last"), "first")  # a join of two stored tables can split a frequent line over tasks
     whole = F.coalesce((F.col("kind") != PART) & (place != F.col("first_line")), F.lit(False))
     again = units.join(first, ["a", "b"]).where(place != F.col("first"))
-    again = again.select("doc_id", F.struct("start", "end", "unit", "words", "kind", whole.alias("whole"), F.col("first.doc_id").alias("kept_doc_id")).alias("u"))
-    return again.groupBy("doc_id").agg(F.collect_list("u").alias("units")).mapInArrow(
-        lambda batches: (removed(batch, least_words) for batch in batches if batch.num_rows), "doc_id long, start int, end int, words int, kept_doc_id long")
+    again = again.select("doc_id", "version", F.struct("start", "end", "unit", "words", "kind", whole.alias("whole"), F.col("first.doc_id").alias("kept_doc_id")).alias("u"))
+    return again.groupBy("doc_id", "version").agg(F.collect_list("u").alias("units")).mapInArrow(
+        lambda batches: (removed(batch, least_words) for batch in batches if batch.num_rows), "doc_id long, version long, start int, end int, words int, kept_doc_id long")
 
 
 def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """The documents with their repeated passages cut out and all columns as they were."""
-    cuts = repeated_passages(docs, least_words).groupBy(F.col("doc_id").alias("_id")).agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
-    marked = docs.join(cuts, docs["doc_id"] == cuts["_id"], "left")
-    ends = F.concat(F.array(F.lit(0)), F.col("_cuts.end"))
-    starts = F.concat(F.col("_cuts.start"), F.array(F.length("text")))
-    kept = F.array_join(F.transform(F.arrays_zip(ends.alias("a"), starts.alias("b")), lambda k: F.substring(docs["text"], k["a"] + 1, k["b"] - k["a"])), "")
-    return marked.withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(kept)).select(*docs.columns)
+    cuts = versioned_passages(docs, least_words).groupBy("doc_id", "version").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("cuts"))
+    keyed = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("version"))
+    text, cut = F.col("doc.text"), F.col("cuts")
+    ends = F.concat(F.array(F.lit(0)), cut["end"])
+    starts = F.concat(cut["start"], F.array(F.length(text)))
+    kept = F.array_join(F.transform(F.arrays_zip(ends.alias("a"), starts.alias("b")), lambda k: F.substring(text, k["a"] + 1, k["b"] - k["a"])), "")
+    content = F.when(cut.isNull(), text).otherwise(kept).alias("text")
+    return keyed.join(cuts, ["doc_id", "version"], "left").select(*(content if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
 
 
 def repeated_document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tilewise.llm.storage import stored, without
+from tilewise.llm.storage import stored
 from tilewise.sources.tables import read_table
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -70,9 +70,12 @@ def text_measures(text: Column) -> Column:
     return F.struct(by_word.alias("words"), by_line.alias("lines"), times(SYMBOLS).alias("n_symbols"), times("[A-ZÀ-ÖØ-Þ]").alias("n_capitals"), times("!").alias("n_exclamations"))
 
 
+MEASURES = ("m.words.*", "m.lines.*", "m.n_symbols", "m.n_capitals", "m.n_exclamations")
+
+
 def measured(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> DataFrame:
     """doc_id with the counts of :func:`text_measures`, one row per document."""
-    return docs.select(F.col(doc_id).alias("doc_id"), text_measures(F.col(text)).alias("m")).select("doc_id", "m.words.*", "m.lines.*", "m.n_symbols", "m.n_capitals", "m.n_exclamations")
+    return docs.select(F.col(doc_id).alias("doc_id"), text_measures(F.col(text)).alias("m")).select("doc_id", *MEASURES)
 
 
 def votes() -> list[Column]:
@@ -113,20 +116,19 @@ def estimate(patterns: list[tuple[tuple[int, ...], int]]) -> tuple[float, list[l
     return math.log(share / (1 - share)), [[math.log((1 - g) / (1 - b)), math.log(g / b)] for b, g in said_good]
 
 
-def judged(measures: DataFrame) -> DataFrame:
-    """Adds ``p_good``, the probability that a document is good, to :func:`measured` rows.
+def p_good(measures: DataFrame) -> Column:
+    """The probability that a document is good, as an expression on :func:`measured` rows.
 
     The corpus enters through its counts per combination of votes, of which there
     are at most 3 ** len(RULES). Documents that fail the basics are decided already and don't count.
     """
-    without(measures, "p_good")
     names = [f"vote_{k}" for k in range(len(RULES))]
     counts = measures.where(~fails_basics()).select(*[v.alias(n) for v, n in zip(votes(), names)]).groupBy(*names).count().collect()
     prior, weights = estimate(sorted((tuple(r[:-1]), r[-1]) for r in counts))
     odds = F.lit(prior)
     for vote, (bad, good) in zip(votes(), weights):
         odds = odds + F.when(vote == GOOD, good).when(vote == BAD, bad).otherwise(0.0)
-    return measures.withColumn("p_good", 1 / (1 + F.exp(-odds)))
+    return 1 / (1 + F.exp(-odds))
 
 
 def fails_basics() -> Column:
@@ -140,14 +142,18 @@ def quality(docs: DataFrame, text: str = "text", doc_id: str = "doc_id") -> Data
     Null, empty and blank texts have no words and fail. Each row gets a result of
     its own, also where rows or ids repeat; other input columns are left out.
     """
-    judgement = judged(stored(measured(docs, text, doc_id), "measures"))
+    measures = stored(measured(docs, text, doc_id), "measures")
+    judgement = measures.withColumn("p_good", p_good(measures))
     return judgement.withColumn("base_failed", fails_basics()).withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= 0.5))
 
 
-def drop_low_quality(docs: DataFrame) -> DataFrame:
-    """The documents that are kept, with all their columns. Rows that share a doc_id stay if any of them is kept."""
-    kept = quality(docs).where("kept").select(F.col("doc_id").alias("_kept"))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+def drop_low_quality(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The documents that are kept, with all their columns; each row is judged by its own text.
+
+    Texts are measured twice, once for the estimate and once to filter, so that they are never shuffled.
+    """
+    measures = docs.select(F.struct("*").alias("doc"), text_measures(F.col(text)).alias("m")).select("doc", *MEASURES)
+    return measures.where(~fails_basics() & (p_good(measures) >= 0.5)).select("doc.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,29 +1,58 @@
 """A small bidirectional gated recurrent network with attention pooling, in numpy.
 
 It scores windows of words. Each word enters as the sum of embeddings for itself
-and for character groups of it, so that unseen words with known parts still count.
+and for all character groups in it, wherever they stand, so that unseen words with
+known parts still count.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-from tilewise.llm.words import KEEP, ODD, TextSlice, mix
+from tilewise.llm.words import KEEP, TextSlice, mix, rolling
 
-WINDOW, STRIDE = 32, 24
-BUCKETS, WIDTH, HIDDEN = 1 << 14, 12, 8
-# (first byte, number of bytes) of the character groups taken from a word's first eight bytes.
-GROUPS = ((0, 3), (0, 4), (0, 5), (2, 3), (4, 3))
+WINDOW, STRIDE = 32, 16
+BUCKETS, WIDTH, HIDDEN = 1 << 16, 12, 8
+GROUPS = (3, 4, 5)  # characters
 
 
-def word_features(part: TextSlice) -> np.ndarray:
+class Features:
+    """Embedding rows of words: ``word`` has each word's place among the distinct ones, whose rows begin at ``first``."""
+
+    def __init__(self, word: np.ndarray, rows: np.ndarray, first: np.ndarray):
+        self.word, self.rows, self.first = word, rows, first
+
+    def __getitem__(self, words: np.ndarray) -> Features:
+        distinct, word = np.unique(self.word[words], return_inverse=True)
+        at, first = spans(self.first[distinct], np.diff(self.first)[distinct])
+        return Features(word, self.rows[at], first)
+
+
+def spans(begin: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All positions of spans one after another, and where each span begins there."""
+    first = np.append(0, np.cumsum(sizes))
+    return np.repeat(begin - first[:-1], sizes) + np.arange(first[-1]), first
+
+
+def word_features(part: TextSlice) -> Features:
     """Embedding rows of every word: its own and those of its character groups."""
+    own, at, word = np.unique(part.hashes(), return_index=True, return_inverse=True)
+    sizes = part.ends[at] - part.starts[at]
+    places, _ = spans(part.starts[at], sizes)
+    leads = (part.normal[places] & 0xC0) != 0x80  # a character's first byte
+    places, owner = places[leads], np.repeat(np.arange(len(at)), sizes)[leads]
     eights = np.ndarray(len(part.data) + 1, dtype="<u8", buffer=part.normal, strides=(1,))
-    head = eights[part.starts] & KEEP[np.minimum(part.ends - part.starts, 8)]
-    keys = [part.hashes()]
-    for k, (first, size) in enumerate(GROUPS):
-        keys.append(mix(((head >> np.uint64(8 * first)) & KEEP[size]) + np.uint64((k + 1) * int(ODD) % (1 << 64))))
-    return (np.stack(keys, 1) >> np.uint64(50)).astype(np.int32)
+    lead = part.normal[places]
+    letters = mix(eights[places] & KEEP[1 + (lead >= 0xC0).astype(int) + (lead >= 0xE0) + (lead >= 0xF0)])
+    keys, owners = [own], [np.arange(len(at))]
+    for size in GROUPS:
+        groups = rolling(letters, size)
+        inside = owner[: len(groups)] == owner[size - 1 :][: len(groups)]
+        keys.append(groups[inside])
+        owners.append(owner[: len(groups)][inside])
+    owners = np.concatenate(owners)
+    rows = (np.concatenate(keys) % np.uint64(BUCKETS)).astype(np.int32)[np.argsort(owners, kind="stable")]
+    return Features(word, rows, np.append(0, np.cumsum(np.bincount(owners, minlength=len(at)))))
 
 
 def windows(first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -47,18 +76,17 @@ class Network:
     def __init__(self, seed: int = 7):
         rng = np.random.default_rng(seed)
         draw = lambda *shape: rng.normal(0, 0.3, shape).astype(np.float32)
-        self.p = {"embed": draw(BUCKETS, WIDTH) * 0.3, "attend": draw(2 * HIDDEN), "out": draw(2 * HIDDEN), "bias": np.zeros(1, np.float32)}
+        # Embeddings begin near zero, so that character groups that training never met add hardly anything.
+        self.p = {"embed": draw(BUCKETS, WIDTH) * 0.03, "attend": draw(2 * HIDDEN), "out": draw(2 * HIDDEN), "bias": np.zeros(1, np.float32)}
         for side in "fb":
             self.p |= {f"{side}_in": draw(3 * HIDDEN, WIDTH), f"{side}_own": draw(3 * HIDDEN, HIDDEN), f"{side}_bias": np.zeros((3 * HIDDEN, 1), np.float32)}
         self.moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in self.p.items()}
         self.steps = 0
 
-    def inputs(self, features: np.ndarray) -> np.ndarray:
+    def inputs(self, features: Features) -> np.ndarray:
         """[unit, word]: the summed embeddings."""
-        total = self.p["embed"][features[:, 0]]
-        for k in range(1, features.shape[1]):
-            total += self.p["embed"][features[:, k]]
-        return np.ascontiguousarray(total.T)
+        total = np.add.reduceat(self.p["embed"][features.rows], features.first[:-1], axis=0)
+        return total.T.take(features.word, axis=1)
 
     def run(self, side: str, x: np.ndarray, at: np.ndarray, filled: np.ndarray, states: np.ndarray, trace: list | None) -> None:
         """Fills in the hidden states [step, unit, window] of one direction; empty places keep the state."""
@@ -89,7 +117,7 @@ class Network:
             pooled += weight[t] * states[t]
         return sigmoid(self.p["out"] @ pooled + self.p["bias"]), states, weight, pooled
 
-    def learn(self, features: np.ndarray, at: np.ndarray, filled: np.ndarray, labels: np.ndarray, rate: float) -> None:
+    def learn(self, features: Features, at: np.ndarray, filled: np.ndarray, labels: np.ndarray, rate: float) -> None:
         """One step of Adam on the windows' cross-entropy, by backpropagation through time."""
         used, place = np.unique(at, return_inverse=True)
         features, at = features[used], place.reshape(at.shape)
@@ -117,8 +145,8 @@ class Network:
             d_gates = np.stack([np.bincount(at.ravel(), row.ravel(), x.shape[1]) for row in d_steps]).astype(np.float32)
             g |= {f"{side}_own": g_own, f"{side}_in": d_gates @ x.T, f"{side}_bias": d_gates.sum(1, keepdims=True)}
             d_x += self.p[f"{side}_in"].T @ d_gates
-        rows = features.ravel()
-        g["embed"] = np.stack([np.bincount(rows, np.repeat(unit, features.shape[1]), BUCKETS) for unit in d_x], 1).astype(np.float32)
+        d_words = [np.bincount(features.word, unit, len(features.first) - 1) for unit in d_x]
+        g["embed"] = np.stack([np.bincount(features.rows, np.repeat(unit, np.diff(features.first)), BUCKETS) for unit in d_words], 1).astype(np.float32)
         self.steps += 1
         for name, grad in g.items():
             first, second = self.moments[name]
@@ -139,11 +167,13 @@ def trained(part: TextSlice, labels: np.ndarray, rounds: int = 12, seed: int = 7
     """Learns from documents' labels which windows make a document positive.
 
     Each round takes every document's highest-scoring window and a random one of
-    the negative documents (at first random windows of all).
+    the negative documents (at first random windows of all). Few documents are taken
+    in smaller steps, so that there are enough of these.
     """
     rng, network = np.random.default_rng(seed), Network(seed)
     features = word_features(part)
     docs, at, filled = windows(part.first)
+    batch = min(max(len(labels) // 12, 16), 128)
     for turn in range(rounds):
         if turn < 3:
             chosen = rng.permutation(len(docs))[: 6 * len(labels)]
@@ -153,7 +183,7 @@ def trained(part: TextSlice, labels: np.ndarray, rounds: int = 12, seed: int = 7
             top = order[np.flatnonzero(np.append(docs[order][1:] != docs[order][:-1], True))]
             other = rng.permutation(np.flatnonzero(labels[docs] == 0))[: len(labels)]
             chosen = rng.permutation(np.concatenate((top, top[labels[docs[top]] == 1], other)))
-        for k in range(0, len(chosen), 128):
-            part_of = chosen[k : k + 128]
+        for k in range(0, len(chosen), batch):
+            part_of = chosen[k : k + batch]
             network.learn(features, at[:, part_of], filled[:, part_of], labels[docs[part_of]], 0.01 if turn < rounds // 2 else 0.004)
     return network

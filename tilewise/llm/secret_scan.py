@@ -9,12 +9,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewise.llm.quality import let
 from tilewise.llm.storage import without
 from tilewise.sources.tables import read_table
 
 ASSIGN = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
-ACCESS = "AKIA[A-Z0-9]+"
-HEX = "[0-9a-f]+"
+ACCESS = "AKIA[A-Z0-9]{16,}"
+HEX = "[0-9a-f]{24,}"
 LONG_HEX = "[0-9a-f]{24}"
 
 WINDOW = 20
@@ -24,25 +25,44 @@ HAS_CANDIDATE = "(?=[A-Za-z+/_=-]{0,60}[0-9])" + CANDIDATE
 CLASSES = (("^[0-9a-fA-F]+$", 3.0), ("^([0-9a-z_-]+|[0-9A-Z_-]+)$", 3.5), ("", 3.8))
 # Long strings that are no secrets: words, numbers and dates, UUIDs, paths of words, placeholders.
 ALLOWED = (r"^[^0-9]+$|^[0-9+/_=-]+$|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-           r"|^([A-Za-z]*|[0-9]*)([/_=-]([A-Za-z]*|[0-9]*))+$|(?i:example|sample|dummy|placeholder|xxxx|0123456789|abcdefgh)")
+           r"|^(?!.*([A-Za-z][0-9]|[0-9][A-Za-z]))[A-Za-z0-9/_=-]*$|(?i:example|sample|dummy|placeholder|xxxx|0123456789|abcdefgh)")
 KINDS = ("assign", "access", "hex", "entropy")
+RANDOM = KINDS.index("entropy")
+
+CHUNK, BLOCK = 256, 1 << 14  # places handled together by running(), characters by pieces()
 
 SPAN = "struct<start:int,kind:int,end:int>"
 
 
+def running(values: Column, join, chunk: int = CHUNK) -> Column:
+    """What ``join`` makes of all integers before each place, beginning with 0.
+
+    Works in chunks and then over the chunks' results: an aggregate that builds
+    up a list copies it at every step, which is cheap only for short lists.
+    """
+    def pass_over(part: Column) -> Column:
+        begin = F.struct(F.lit(0).alias("now"), F.array().cast("array<int>").alias("before"))
+        return F.aggregate(part, begin, lambda s, x: F.struct(join(s["now"], x).cast("int").alias("now"), F.concat(s["before"], F.array(s["now"])).alias("before")))
+
+    def chained(parts: Column) -> Column:
+        earlier = pass_over(F.transform(parts, lambda p: p["now"]))["before"]
+        return F.flatten(F.zip_with(parts, earlier, lambda p, e: F.transform(p["before"], lambda x: join(x, e))))
+
+    chunks = lambda v: F.transform(F.sequence(F.lit(0), F.floor((F.size(v) - 1) / chunk)), lambda k: pass_over(F.slice(v, (k * chunk + 1).cast("int"), chunk)))
+    return let(values, lambda v: F.when(F.size(v) > 0, let(chunks(v), chained)).otherwise(v))
+
+
 def located(text: Column, pattern: str, group: int = 0) -> Column:
-    """All matches with their offsets and a group's content.
+    """All matches as (start, end, value), ``value`` being a group's content.
 
     The texts between matches give the offsets: splitting finds the same matches as extracting.
     """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("hit"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
-    parts = F.transform(parts, lambda p: F.struct(F.length(p["gap"]).alias("gap"), F.length(p["hit"]).alias("long"), p["value"].alias("value")))
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("found"))
-    return F.aggregate(parts, nothing, lambda done, p: F.when(p["long"].isNull(), done).otherwise(F.struct(
-        (done["at"] + p["gap"] + p["long"]).alias("at"),
-        F.concat(done["found"], F.array(F.struct((done["at"] + p["gap"]).alias("start"), (done["at"] + p["gap"] + p["long"]).alias("end"), p["value"].alias("value")))).alias("found"),
-    )), lambda done: done["found"])
+    parts = F.filter(F.transform(parts, lambda p: F.struct(F.length(p["gap"]).alias("gap"), F.length(p["hit"]).alias("long"), p["value"].alias("value"))), lambda p: p["long"].isNotNull())
+    before = lambda found: running(F.transform(found, lambda p: p["gap"] + p["long"]), lambda a, b: a + b)
+    return let(parts, lambda found: F.zip_with(found, before(found), lambda p, at: F.struct(
+        (at + p["gap"]).alias("start"), (at + p["gap"] + p["long"]).alias("end"), p["value"].alias("value"))))
 
 
 def spans(text: Column, kind: str, present: str, pattern: str, least: int, group: int = 0) -> Column:
@@ -77,16 +97,15 @@ def random_part(value: Column) -> Column:
         return F.struct(F.when(full, F.substring(s["window"], 2, WINDOW)).otherwise(s["window"]).alias("window"),
                         F.when(full, s["sum"] - weight(count) + weight(count - 1)).otherwise(s["sum"]).alias("sum"))
 
-    def enter(s: Column, kept: Column, p: Column) -> Column:
-        count = times(kept["window"], p["letter"])
+    def enter(s: Column, kept: Column, letter: Column, least: Column) -> Column:
+        count = times(kept["window"], letter)
         total = kept["sum"] - weight(count) + weight(count + 1)
         at = s["at"] + 1
-        hit = (at >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= p["threshold"])
-        return F.struct(F.concat(kept["window"], p["letter"]), total, at, F.when(hit, F.coalesce(s["first"], at)).otherwise(s["first"]),
+        hit = (at >= WINDOW) & (F.log2(F.lit(float(WINDOW))) - total / WINDOW >= least)
+        return F.struct(F.concat(kept["window"], letter), total, at, F.when(hit, F.coalesce(s["first"], at)).otherwise(s["first"]),
                         F.when(hit, at).otherwise(s["last"])).cast(state)
 
-    letters = F.transform(F.split(value, ""), lambda c: F.struct(c.alias("letter"), threshold.alias("threshold")))
-    return F.aggregate(letters, begin, lambda s, p: F.element_at(F.transform(F.array(leave(s)), lambda kept: enter(s, kept, p)), 1))
+    return let(threshold, lambda least: F.aggregate(F.split(value, ""), begin, lambda s, letter: let(leave(s), lambda kept: enter(s, kept, letter, least))))
 
 
 def entropy_spans(text: Column, allowed: str) -> Column:
@@ -108,21 +127,30 @@ def with_secrets(docs: DataFrame, text: str = "text", column: str = "secrets", a
     without(docs, column)
     content = F.coalesce(F.col(text), F.lit(""))
     known = F.concat(spans(content, "assign", ASSIGN, ASSIGN, 6, 2), spans(content, "access", "AKIA[A-Z0-9]{16}", ACCESS, 20), spans(content, "hex", LONG_HEX, HEX, 24))
-    found = F.struct(known.alias("known"), entropy_spans(content, allowed).alias("random"))
-    both = F.transform(F.array(found), lambda f: F.concat(f["known"], F.filter(
-        f["random"], lambda r: ~F.exists(f["known"], lambda k: (k["start"] <= r["start"]) & (k["end"] >= r["end"])))))
-    return docs.withColumn(column, F.array_sort(F.element_at(both, 1)))
+    ends = lambda found: F.transform(found, lambda s: F.when(s["kind"] < RANDOM, s["end"]).otherwise(0))
+    # In the order of their starts, a random string is covered if a span before it reaches its end.
+    uncovered = lambda found: F.filter(F.zip_with(found, running(ends(found), F.greatest), lambda s, reached: F.when((s["kind"] < RANDOM) | (reached < s["end"]), s)), lambda s: s.isNotNull())
+    return docs.withColumn(column, let(F.array_sort(F.concat(known, entropy_spans(content, allowed))), uncovered))
+
+
+def pieces(text: Column, gaps: Column) -> Column:
+    """The parts of a text at ``gaps`` (start, end), in order.
+
+    A substring is counted off from the beginning of its text, so long texts are cut into blocks first.
+    """
+    blocks = F.transform(F.sequence(F.lit(0), F.floor(F.length(text) / BLOCK).cast("int")), lambda k: F.substring(text, k * BLOCK + 1, F.lit(BLOCK)))
+    inside = lambda g, k: (F.greatest(g["start"] - k * BLOCK, F.lit(0)), F.least(g["end"] - k * BLOCK, F.lit(BLOCK)))
+    cut = lambda b, g, k: F.substring(F.get(b, k), inside(g, k)[0] + 1, inside(g, k)[1] - inside(g, k)[0])
+    block = lambda at: F.floor(at / BLOCK).cast("int")
+    return let(blocks, lambda b: F.transform(gaps, lambda g: F.array_join(F.transform(F.sequence(block(g["start"]), block(g["end"])), lambda k: cut(b, g, k)), "")))
 
 
 def redacted(text: Column, secrets: Column, mark: str = "[secret]") -> Column:
     """The text with every secret, or run of overlapping ones, replaced by ``mark``."""
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("kept"))
-    kept = F.aggregate(secrets, begin, lambda s, x: F.struct(
-        F.greatest(s["at"], x["end"]).alias("at"),
-        F.when((x["start"] < s["at"]) & (F.size(s["kept"]) > 0), s["kept"]).otherwise(F.concat(s["kept"], F.array(F.struct(s["at"].alias("start"), x["start"].alias("end"))))).alias("kept"),
-    ), lambda s: F.concat(s["kept"], F.array(F.struct(s["at"].alias("start"), F.lit(2**31 - 1).alias("end")))))
-    parts = F.transform(kept, lambda k: F.substring(text, k["start"] + 1, k["end"] - k["start"]))
-    return F.when(F.size(secrets) > 0, F.array_join(parts, mark)).otherwise(text)
+    last = F.array(F.struct(F.length(text).alias("start"), F.lit(0).alias("kind"), F.length(text).alias("end")))
+    bounds = lambda s: F.zip_with(s, running(F.transform(s, lambda x: x["end"]), F.greatest), lambda x, reached: F.struct(reached.alias("start"), x["start"].alias("end"), (reached == 0).alias("first")))
+    gaps = F.filter(let(F.concat(secrets, last), bounds), lambda g: g["first"] | (g["start"] <= g["end"]))
+    return F.when(F.size(secrets) > 0, F.array_join(pieces(text, gaps), mark)).otherwise(text)
 
 
 def redact_secrets(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -25,23 +25,24 @@ def is_held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
 
 
-def train_toxicity(labelled: DataFrame, examples: int = EXAMPLES) -> Network | None:
-    """Fits the network on (doc_id, text, toxic) rows.
+def train_toxicity(docs: DataFrame, labels: DataFrame, examples: int = EXAMPLES) -> Network | None:
+    """Fits the network on ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
-    A bounded sample is drawn by a hash of doc_id: ``examples`` toxic rows and
-    twice as many others, whole texts. Rows without text or label are left out.
-    None if either kind is missing.
+    A bounded sample is drawn by a hash of doc_id: ``examples`` toxic documents and
+    twice as many others, whole texts. Only ids are shuffled to draw it. Documents
+    without text, label or doc_id are left out. None if either kind is missing.
     """
-    known = labelled.where("text is not null and toxic in (0, 1)").select("doc_id", "text", "toxic")
-    rows = []
-    for toxic, most in ((1, examples), (0, 2 * examples)):
-        part = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most).collect()
+    with_text = docs.where("text is not null").select("doc_id")
+    known = labels.where("toxic in (0, 1)").select("doc_id", "toxic").join(with_text, "doc_id", "left_semi").distinct()
+    chosen = {}
+    for toxic, most in ((0, 2 * examples), (1, examples)):
+        part = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).collect()
         if not part:
             return None
-        rows += part
-    texts = pa.array([r.text for r in rows], pa.string())
-    _, whole = next(text_slices(texts, WORD_BYTES, most=1 << 62))
-    return trained(whole, np.array([r.toxic for r in rows]))
+        chosen |= {r.doc_id: toxic for r in part}
+    rows = docs.where(F.col("doc_id").isin(list(chosen))).groupBy("doc_id").agg(F.min("text").alias("text")).orderBy("doc_id").collect()
+    _, whole = next(text_slices(pa.array([r.text for r in rows], pa.string()), WORD_BYTES, most=1 << 62))
+    return trained(whole, np.array([chosen[r.doc_id] for r in rows]))
 
 
 def with_toxicity(docs: DataFrame, network: Network | None, text: str = "text", column: str = "toxicity") -> DataFrame:
@@ -67,5 +68,5 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels outside the held-out third."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, tables_dir, "labels").where(~is_held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    scored = with_toxicity(docs, train_toxicity(docs.join(labels, "doc_id")), column="score")
+    scored = with_toxicity(docs, train_toxicity(docs, labels), column="score")
     return scored.select("doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= THRESHOLD).cast("int").alias("predicted"))
