@@ -159,3 +159,58 @@ def test_batches_go_to_a_given_writer(spark):
     seen = []
     sinks.append_topic_batch(spark.createDataFrame([("x", 1)], "value string, other int"), lambda df, i: seen.append((i, df.collect()[0].asDict())), "t", 7)
     assert seen == [(7, {"key": None, "value": "x"})]
+
+
+EVENT = '{{"id":"{}","latitude":1.0,"longitude":1.0,"heading":1.0,"predictable":true,"routeId":"r","timestamp":{},"quadKey":"{}"}}'
+
+
+def test_window_jobs_keep_no_state_and_survive_restarts(spark):
+    base = scratch_path(spark, "recount")
+    # The third batch repeats an old window, and the last lies on both sides of a ten-minute border.
+    batches = [[("A", 1000, "0"), ("B", 1000, "0")], [("A", 3000, "0"), ("C", 30_000, "1")], [("D", 1500, "0"), ("A", 1500, "0")], [("E", 599_999, "2"), ("F", 600_001, "2")]]
+    for n, rows in enumerate(batches):
+        messages = spark.createDataFrame([(EVENT.format(*r),) for r in rows], "value string")
+        sinks.append_topic_batch(messages, f"{base}/log", "vehicle_events", n)
+        for name, start in (("counts", jobs.start_count_per_tile), ("sets", jobs.start_filled_tiles)):
+            source = topics.read_topic(spark, f"{base}/log", "vehicle_events", stream=True, once=False)
+            query = start(source, f"{base}/{name}", f"{base}/{name}_checkpoint", trigger=jobs.Trigger(available_now=True))
+            query.awaitTermination()
+            assert query.lastProgress["stateOperators"] == []
+    events = spark.createDataFrame([r for b in batches for r in b], "id string, t_ms long, tile string")
+    decoded = msg.decode(topics.read_topic(spark, f"{base}/counts", "counts_per_tile"), "counts_per_tile", keep=("partition", "msg_offset", "arrival_time"))
+    counts = jobs.latest_per_key(decoded, ["tile", "timestamp"], ["value"])
+    assert sorted(map(tuple, counts.select("tile", "timestamp", "value").collect())) == sorted(map(tuple, win.distinct_per_window(events, ["tile"]).select("tile", "timestamp", "value").collect()))
+    decoded = msg.decode(topics.read_topic(spark, f"{base}/sets", "filled_tiles"), "filled_tiles", keep=("partition", "msg_offset", "arrival_time"))
+    sets = {r.timestamp: r.set for r in jobs.latest_per_key(decoded, ["timestamp"], ["set"]).collect()}
+    expected = {}
+    for r in win.window_ends(events, "t_ms", 4000, 2000).collect():
+        expected.setdefault(r.timestamp, set()).add(r.tile)
+    assert sets == {t: sorted(tiles) for t, tiles in expected.items()}
+
+
+def test_compaction_keeps_the_table(spark):
+    base = f"{scratch_path(spark, 'compact')}/table"
+    hour = 3_600_000
+    batch = lambda *rows: spark.createDataFrame(rows, "tile string, timestamp long, value long, version long")
+    read = lambda: sorted(map(tuple, sinks.read_keyed_table(spark, base, ["tile", "timestamp"], ["version"], ["value"]).collect()))
+    compact = lambda: sorted(map(tuple, sinks.compact_keyed_table(spark, base, ["tile", "timestamp"], ["version"], "timestamp").collect()))
+    sinks.append_keyed_batch(batch(("a", 5, 1, 1), ("b", hour, 1, 1), ("c", 2 * hour, 1, 1)), base, 0)
+    sinks.append_keyed_batch(batch(("a", 5, 2, 3), ("a", 5, 9, 2), ("b", -1, 4, 1), ("c", 2 * hour, 2, 2)), base, 1)
+    before = read()
+    assert compact() == [(-hour, 1, 1), (0, 3, 1), (hour, 1, 1)]
+    assert read() == before
+    opened = sinks.stored_versions(spark, base).select(F.input_file_name().alias("file")).distinct().collect()
+    assert all("-compacted/" in r.file for r in opened)
+    assert compact() == [(-hour, 1, 1), (0, 1, 1), (hour, 1, 1)]
+    sinks.append_keyed_batch(batch(("a", 5, 7, 1), ("b", hour, 8, 5)), base, 2)
+    assert read() == sorted({**{r[:2]: r for r in before}, ("b", hour): ("b", hour, 8)}.values())
+    assert compact() == [(-hour, 1, 1), (0, 2, 1), (hour, 2, 1)]
+
+
+def test_launcher_outputs():
+    from tilewise.streaming.launcher import JobConfig, _output, named_writer
+    assert callable(_output(JobConfig("enrich", bootstrap_servers="broker:9092"), "/state"))
+    assert _output(JobConfig("enrich", source="/log"), "/state") == "/state/out"
+    assert _output(JobConfig("enrich", bootstrap_servers="broker:9092", out="/folder"), "/state") == "/folder"
+    assert _output(JobConfig("save_vehicle_events", bootstrap_servers="broker:9092"), "/state") == "/state/out"
+    assert _output(JobConfig("save_vehicle_events", writer=named_writer("builtins:print")), "/state") is print

@@ -129,3 +129,11 @@ def test_cover_holds_interior_points(spark):
     for r in rep.with_quadkey(pts, 15, out="k15").transform(lambda d: rep.with_quadkey(d, 14, out="k14")).collect():
         key = r["k15"] if r["area_id"] == 1 else r["k14"]
         assert (r["area_id"], key) in cover
+
+
+def test_one_huge_box_is_made_by_many_tasks(spark):
+    boxes = spark.createDataFrame([(1, 80.0, -170.0, -80.0, 170.0, 10)], "area_id long, north double, west double, south double, east double, zoom int")
+    made = tiles_op.cover_boxes(boxes)
+    per_task = [r["count"] for r in made.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(per_task) == tiles_op.box_cover_sizes(boxes).first()["tiles"] == made.distinct().count()
+    assert len(per_task) > 4 and max(per_task) < sum(per_task) / 2

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tilewise.operators import encounters
 from tilewise.operators import fleet as fleet_op
 from tilewise.operators import vehicles as veh
 from tilewise.sources.tables import read_table
@@ -124,3 +125,8 @@ def predictability_model(spark: SparkSession, tables_dir: str, train_until: str
     return model.train_and_score(_reports(spark, tables_dir), read_table(spark, tables_dir, "routes"),
                                  train_until, score_from, score_until,
                                  model_path=scratch_path(spark, "predictability_model"))
+
+
+def vehicle_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of vehicles that come within 50 m and 10 s of each other: convoys, transfers, crowded depots."""
+    return encounters.vehicle_encounters(_reports(spark, tables_dir))

@@ -22,12 +22,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewise.functions.timefn import slot
 from tilewise.schemas import REPORT_MESSAGES
+from tilewise.sources.tables import child_names
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 
 TOPIC_PARTITIONS = 16
+PERIOD_MS = 3_600_000  # of compacted tables
 
 
 def topic_rows(df: DataFrame, topic: str, batch_id: int, keep_position: bool = False,
@@ -107,18 +110,69 @@ def append_keyed_batch(df: DataFrame, path: str | BatchWriter, batch_id: int) ->
     df.write.mode("append").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
 
 
+def _compacted(spark: SparkSession, path: str) -> tuple[int, str] | None:
+    """The last batch that a finished compaction holds, and its folder."""
+    top = f"{path.rstrip('/')}-compacted"
+    done = [int(name.removeprefix("upto=")) for name in child_names(spark, top) if "_SUCCESS" in child_names(spark, f"{top}/{name}")]
+    return (max(done), f"{top}/upto={max(done)}") if done else None
+
+
+def stored_versions(spark: SparkSession, path: str) -> DataFrame:
+    """All rows of a keyed table that readers need, with their batch_id: the latest compaction, and the batches after it."""
+    table = spark.read.option("basePath", path).parquet(path)
+    table = table.withColumn("batch_id", F.col("batch_id").cast("long"))
+    if done := _compacted(spark, path):
+        return table.where(F.col("batch_id") > done[0]).unionByName(spark.read.parquet(done[1]).drop("period_start"))
+    return table
+
+
+def _latest(versions: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
+    """Per key the row with the greatest ``order``, then batch_id. Rows combine map-side before the shuffle."""
+    winner = F.max_by(F.struct(*values), F.struct(*order, "batch_id"))
+    return versions.groupBy(*keys).agg(winner.alias("_row")).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+
+
 def read_keyed_table(spark: SparkSession, path: str, keys: list[str], order: list[str],
                      columns: list[str] | None = None) -> DataFrame:
     """The current table: per key, the row with the greatest ``order`` (then ``batch_id``).
 
     ``order`` columns rank rows first, the batch id breaks remaining ties, so a
-    later batch overwrites an equal version. Rows combine map-side before the shuffle.
+    later batch overwrites an equal version.
     """
-    table = spark.read.option("basePath", path).parquet(path)
-    values = columns or [c for c in table.columns if c not in keys and c != "batch_id"]
-    winner = F.max_by(F.struct(*[F.col(c) for c in values]), F.struct(*[F.col(c) for c in [*order, "batch_id"]]))
-    latest = table.groupBy(*keys).agg(winner.alias("_row"))
-    return latest.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
+    versions = stored_versions(spark, path)
+    return _latest(versions, keys, order, columns or [c for c in versions.columns if c not in keys and c != "batch_id"])
+
+
+def compact_keyed_table(spark: SparkSession, path: str, keys: list[str], order: list[str], time: str,
+                        period_ms: int = PERIOD_MS, upto: int | None = None) -> DataFrame:
+    """Rewrites a keyed table as one row per key for each finished period of its ``time`` (epoch ms).
+
+    The period with the latest time is still open and keeps all its versions. The
+    result lies beside the table, in a folder for each period, and takes the place of batches up to
+    ``upto`` (by default all; name the last finished one while a job is writing). Readers
+    use it once it is complete, so a stopped run changes nothing and can be
+    repeated. Later batches still overwrite by the same order. Nothing is
+    deleted; the batch folders it replaces may be removed by a storage rule.
+
+    Returns period_start, versions (before) and rows_left for the finished periods.
+    """
+    versions = stored_versions(spark, path)
+    versions = versions if upto is None else versions.where(F.col("batch_id") <= upto)
+    last, latest = versions.agg(F.max("batch_id"), F.max(time)).first()
+    period = (slot(time, period_ms) * F.lit(period_ms)).alias("period_start")
+    if latest is None:
+        return versions.select(period, F.lit(0).cast("long").alias("versions"), F.lit(0).cast("long").alias("rows_left")).limit(0)
+    opened = latest // period_ms * period_ms
+    is_done = F.coalesce(F.col(time) < opened, F.lit(False))
+    before = versions.where(is_done).groupBy(period).agg(F.count("*").alias("versions"))
+    done = _compacted(spark, path)
+    folder = f"{path.rstrip('/')}-compacted/upto={last}"
+    if done is None or done[0] < last:
+        left = _latest(versions.where(is_done), keys, order, [c for c in versions.columns if c not in keys])
+        rows = left.unionByName(versions.where(~is_done)).select("*", period)
+        rows.hint("rebalance", "period_start").write.mode("append").partitionBy("period_start").parquet(folder)
+    after = spark.read.parquet(folder).where(F.col(time) < opened).groupBy(F.col("period_start").cast("long").alias("period_start")).agg(F.count("*").alias("rows_left"))
+    return before.join(after, "period_start")
 
 
 def foreach_batch_writer(fn: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:

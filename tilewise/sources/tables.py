@@ -28,6 +28,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return fs.getFileStatus(hpath).isDirectory()
 
 
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of a folder's files and folders, from any of Spark's file systems; none if it doesn't exist."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [f.getPath().getName() for f in fs.listStatus(folder)] if fs.exists(folder) else []
+
+
 def stream_source(spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None):
     """A file-stream reader over ``path``.
 

@@ -7,27 +7,26 @@ checkpointed query, so a restart resumes where the last committed batch ended.
 Invalid messages either stop the job (``strict``) or go to a quarantine
 folder with their problem; they never reach a table or topic.
 
-Windowed jobs group on the message's own ``timestamp`` (event time). With
-``watermark_ms=None`` (the default) no late message is ever dropped: window
-state is kept in the state store and updated windows are re-published, so the
-final output equals the batch result. A watermark bounds the state for very
-long runs at the price of dropping messages later than the delay.
+Windowed jobs go by the message's own ``timestamp``. Every batch publishes the
+windows that it touches anew, so late messages always count and the final output
+equals the batch result; no state grows with the age of a job.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tilewise.functions.timefn import window_spec
 from tilewise.operators import messages as msg
 from tilewise.operators.metrics import batch_row_counts, observe_rows
 from tilewise.operators.reports import with_quadkey
+from tilewise.operators.windows import distinct_per_window, window_ends
 from tilewise.schemas import STORAGE_RENAMES
 from tilewise.sources import sinks
+from tilewise.streaming import recount
 
 RAW_TOPIC = "raw_vehicle_events"
 EVENTS_TOPIC = "vehicle_events"
@@ -152,41 +151,39 @@ def read_stored_events(spark, table: str) -> DataFrame:
         *STORED_EVENT_COLUMNS)
 
 
-def _windowed(valid: DataFrame, length_ms: int, slide_ms: int, watermark_ms: int | None) -> tuple[DataFrame, Column]:
-    length, slide = window_spec(length_ms, slide_ms)
-    timed = valid.withColumn("_event_time", F.timestamp_millis("timestamp"))
-    if watermark_ms is not None:
-        timed = timed.withWatermark("_event_time", f"{watermark_ms} milliseconds")
-    return timed, F.window("_event_time", length, slide).alias("_w")
+def _start_recount(source: DataFrame, checkpoint: str, quarantine: str | None, trigger: Trigger, publish) -> StreamingQuery:
+    """Hands each batch's valid enriched events to ``publish``; the stream itself keeps no state."""
+    decoded = countable(_decoded_stream(source, EVENTS_TOPIC))
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        publish(batch.filter("valid"), batch_id)
+        if quarantine:
+            _quarantine(batch, quarantine, batch_id)
 
-def tile_count_stream(events: DataFrame, length_ms: int = 20000, slide_ms: int = 2000,
-                      watermark_ms: int | None = None) -> DataFrame:
-    """Valid enriched events -> running ``tile, value, timestamp`` per window (update mode)."""
-    timed, window = _windowed(events, length_ms, slide_ms, watermark_ms)
-    agg = timed.groupBy(window, F.col("quadKey").alias("tile")).agg(F.size(F.collect_set("id")).cast("long").alias("value"))
-    return agg.select("tile", "value", F.unix_millis(F.col("_w.end")).alias("timestamp"))
+    return (decoded.writeStream.foreachBatch(sinks.foreach_batch_writer(write))
+            .option("checkpointLocation", checkpoint).trigger(**trigger.options()).start())
 
 
 def start_count_per_tile(source: DataFrame, out_topic: str, checkpoint: str, length_ms: int = 20000,
-                         slide_ms: int = 2000, watermark_ms: int | None = None,
-                         trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Enriched topic -> count messages ``{tile, value, timestamp}`` for every changed window.
-
-    Runs in update mode: each batch publishes the windows whose count changed,
-    so a consumer that keeps the latest value per ``(tile, timestamp)`` holds
-    the exact counts. Run :func:`start_quarantine` beside it to keep the
-    invalid messages.
-    """
-    valid = countable(_decoded_stream(source, EVENTS_TOPIC)).filter("valid")
-    counts = tile_count_stream(valid, length_ms, slide_ms, watermark_ms)
+                         slide_ms: int = 2000, trigger: Trigger = Trigger(), quarantine: str | None = None) -> StreamingQuery:
+    """Enriched topic -> count messages ``{tile, value, timestamp}`` for every window that a batch touches.
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_topic_batch(batch.select(F.to_json(F.struct("tile", "value", "timestamp")).alias("value")),
-                                 out_topic, COUNTS_TOPIC, batch_id)
+    A consumer that keeps the latest value per ``(tile, timestamp)`` holds the
+    exact counts, late messages included. Which vehicles were seen where is kept
+    beside the checkpoint (see :mod:`tilewise.streaming.recount`).
+    """
+    def publish(events: DataFrame, batch_id: int) -> None:
+        rows = events.select(F.col("quadKey").alias("tile"), "id", F.col("timestamp").alias("t_ms"))
+        found = recount.remembered(rows, f"{checkpoint.rstrip('/')}-seen", "t_ms", length_ms, slide_ms)
+        if found is None:
+            return
+        past, own = found
+        near = past.join(own.select("tile").distinct(), "tile", "left_semi")
+        counts = distinct_per_window(near, ["tile"], "id", "t_ms", length_ms, slide_ms)
+        counts = counts.join(recount.touched_windows(own, ["tile"], length_ms, slide_ms), ["tile", "timestamp"], "left_semi")
+        sinks.append_topic_batch(counts.select(F.to_json(F.struct("tile", "value", "timestamp")).alias("value")), out_topic, COUNTS_TOPIC, batch_id)
 
-    return (counts.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(**trigger.options()).start())
+    return _start_recount(source, checkpoint, quarantine, trigger, publish)
 
 
 def start_save_counts(source: DataFrame, table: str, checkpoint: str, quarantine: str | None = None,
@@ -211,20 +208,19 @@ def read_stored_counts(spark, table: str) -> DataFrame:
 
 
 def start_filled_tiles(source: DataFrame, out_topic: str, checkpoint: str, length_ms: int = 4000,
-                       slide_ms: int = 2000, watermark_ms: int | None = None,
-                       trigger: Trigger = Trigger()) -> StreamingQuery:
-    """Enriched topic -> occupied-tile set messages ``{set, timestamp}`` per window (update mode)."""
-    valid = countable(_decoded_stream(source, EVENTS_TOPIC)).filter("valid")
-    timed, window = _windowed(valid, length_ms, slide_ms, watermark_ms)
-    sets = timed.groupBy(window).agg(F.array_sort(F.collect_set("quadKey")).alias("set"))
-    sets = sets.select("set", F.unix_millis(F.col("_w.end")).alias("timestamp"))
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_topic_batch(batch.select(F.to_json(F.struct("set", "timestamp")).alias("value")),
-                                 out_topic, FILLED_TOPIC, batch_id)
-
-    return (sets.writeStream.outputMode("update").foreachBatch(write)
-            .option("checkpointLocation", checkpoint).trigger(**trigger.options()).start())
+                       slide_ms: int = 2000, trigger: Trigger = Trigger(), quarantine: str | None = None) -> StreamingQuery:
+    """Enriched topic -> occupied-tile set messages ``{set, timestamp}`` for every window that a batch touches."""
+    def publish(events: DataFrame, batch_id: int) -> None:
+        rows = events.select(F.col("quadKey").alias("tile"), F.col("timestamp").alias("t_ms"))
+        found = recount.remembered(rows, f"{checkpoint.rstrip('/')}-seen", "t_ms", length_ms, slide_ms)
+        if found is None:
+            return
+        past, own = found
+        held = window_ends(past, "t_ms", length_ms, slide_ms).join(recount.touched_windows(own, [], length_ms, slide_ms), "timestamp", "left_semi")
+        sets = held.groupBy("timestamp").agg(F.array_sort(F.collect_set("tile")).alias("set"))
+        sinks.append_topic_batch(sets.select(F.to_json(F.struct("set", "timestamp")).alias("value")), out_topic, FILLED_TOPIC, batch_id)
+
+    return _start_recount(source, checkpoint, quarantine, trigger, publish)
 
 
 def latest_per_key(decoded: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -15,6 +15,7 @@ The consumer group is the job name.
 from __future__ import annotations
 
 import argparse
+import importlib
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,7 @@ class JobConfig:
     output_topic: str | None = None
     starting_offsets: str | None = None
     strict: bool = True
-    watermark_ms: int | None = None
+    writer: sinks.BatchWriter | None = None
     trigger: jobs.Trigger = field(default_factory=jobs.Trigger)
 
 
@@ -60,15 +61,32 @@ def _input(spark: SparkSession, cfg: JobConfig) -> DataFrame:
     return topics.read_topic(spark, cfg.source, topic, stream=True, once=False)
 
 
+def _output(cfg: JobConfig, state: str) -> str | sinks.BatchWriter:
+    """A given writer or folder, else the job's own Kafka topic where brokers are given. Tables never go to Kafka."""
+    saves = cfg.name.startswith("save_")
+    if saves and cfg.output_topic:
+        raise ValueError(f"{cfg.name} fills a table; give it a folder or a writer instead of a topic")
+    if cfg.writer:
+        return cfg.writer
+    if cfg.bootstrap_servers and not saves and (cfg.output_topic or not cfg.out):
+        return sinks.kafka_batch_writer(cfg.bootstrap_servers, cfg.output_topic or JOBS[cfg.name][1])
+    return cfg.out or f"{state}/out"
+
+
+def named_writer(name: str) -> sinks.BatchWriter:
+    """The function of (batch, batch id) that ``package.module:function`` names, such as one that fills a database table."""
+    module, colon, function = name.partition(":")
+    if not colon:
+        raise ValueError(f"{name!r} should look like package.module:function")
+    return getattr(importlib.import_module(module), function)
+
+
 def start_job(spark: SparkSession, cfg: JobConfig) -> list[StreamingQuery]:
     """Start the named job and return its running queries."""
     if cfg.name not in JOBS:
         raise ValueError(f"unknown job {cfg.name!r}; known: {', '.join(JOBS)}")
     state = cfg.state or f"{checkpoint_root(spark)}/tilewise/jobs/{cfg.name}"
-    out = cfg.out or f"{state}/out"
-    if cfg.output_topic and cfg.bootstrap_servers:
-        out = sinks.kafka_batch_writer(cfg.bootstrap_servers, cfg.output_topic)
-    src = _input(spark, cfg)
+    out, src = _output(cfg, state), _input(spark, cfg)
     if cfg.name == "enrich":
         return [jobs.start_enrich(src, out, f"{state}/checkpoint", quarantine=f"{state}/quarantine",
                                   row_counts=f"{state}/row_counts", strict=cfg.strict, trigger=cfg.trigger)]
@@ -76,16 +94,8 @@ def start_job(spark: SparkSession, cfg: JobConfig) -> list[StreamingQuery]:
         return [jobs.start_save_events(src, out, f"{state}/checkpoint", f"{state}/quarantine", trigger=cfg.trigger)]
     if cfg.name == "save_counts_per_tile":
         return [jobs.start_save_counts(src, out, f"{state}/checkpoint", f"{state}/quarantine", trigger=cfg.trigger)]
-    topic = JOBS[cfg.name][0]
-    side = jobs.start_quarantine(_input(spark, cfg), topic, f"{state}/quarantine", f"{state}/checkpoint_quarantine",
-                                 trigger=cfg.trigger)
-    if cfg.name == "count_per_tile":
-        main = jobs.start_count_per_tile(src, out, f"{state}/checkpoint", watermark_ms=cfg.watermark_ms,
-                                         trigger=cfg.trigger)
-    else:
-        main = jobs.start_filled_tiles(src, out, f"{state}/checkpoint", watermark_ms=cfg.watermark_ms,
-                                       trigger=cfg.trigger)
-    return [main, side]
+    start = jobs.start_count_per_tile if cfg.name == "count_per_tile" else jobs.start_filled_tiles
+    return [start(src, out, f"{state}/checkpoint", trigger=cfg.trigger, quarantine=f"{state}/quarantine")]
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -94,18 +104,18 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--source", help="landed message log or folder topic to read")
     p.add_argument("--bootstrap-servers", help="Kafka brokers to read from instead")
     p.add_argument("--input-topic", help="topic to read (defaults per job)")
-    p.add_argument("--output-topic", help="Kafka topic to publish to instead of a folder")
+    p.add_argument("--output-topic", help="Kafka topic to publish to (defaults per job)")
     p.add_argument("--starting-offsets", help="where a first run starts in Kafka: earliest, latest or JSON offsets")
     p.add_argument("--out", help="folder topic or table to write")
     p.add_argument("--state", help="folder for checkpoints and quarantine")
     p.add_argument("--lenient", action="store_true", help="quarantine invalid raw reports instead of failing")
-    p.add_argument("--watermark-ms", type=int, help="drop messages later than this (bounds window state)")
+    p.add_argument("--writer", type=named_writer, help="package.module:function of (batch, batch id) to write with, such as a database's")
     p.add_argument("--interval", default="2 seconds", help="batch interval")
     p.add_argument("--once", action="store_true", help="process what is available, then stop")
     a = p.parse_args(argv)
     spark = build_session(app_name=f"tilewise-{a.job}", conf=STREAMING_CONF)
     cfg = JobConfig(a.job, a.source, a.out, a.state, a.bootstrap_servers, a.input_topic, a.output_topic, a.starting_offsets,
-                    not a.lenient, a.watermark_ms, jobs.Trigger(a.interval, a.once))
+                    not a.lenient, a.writer, jobs.Trigger(a.interval, a.once))
     queries = start_job(spark, cfg)
     while any(q.isActive for q in queries):  # a failure of any query ends the job
         spark.streams.awaitAnyTermination()

@@ -90,11 +90,8 @@ def job_count_per_tile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched topic into published exact tile counts; returns the latest count per key."""
     base = scratch_path(spark, "job_count_per_tile")
     src = _log_path(tables_dir)
-    counts = jobs.start_count_per_tile(_source(spark, src, jobs.EVENTS_TOPIC), f"{base}/topic", f"{base}/checkpoint",
-                                       trigger=ONCE)
-    bad = jobs.start_quarantine(_source(spark, src, jobs.EVENTS_TOPIC), jobs.EVENTS_TOPIC, f"{base}/quarantine",
-                                f"{base}/checkpoint_quarantine", trigger=ONCE)
-    _run(counts, bad)
+    _run(jobs.start_count_per_tile(_source(spark, src, jobs.EVENTS_TOPIC), f"{base}/topic", f"{base}/checkpoint",
+                                   trigger=ONCE, quarantine=f"{base}/quarantine"))
     return _latest_counts(spark, f"{base}/topic")
 
 
@@ -111,11 +108,8 @@ def job_filled_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched topic into published occupied-tile sets; returns the latest set per window."""
     base = scratch_path(spark, "job_filled_tiles")
     src = _log_path(tables_dir)
-    sets = jobs.start_filled_tiles(_source(spark, src, jobs.EVENTS_TOPIC), f"{base}/topic", f"{base}/checkpoint",
-                                   trigger=ONCE)
-    bad = jobs.start_quarantine(_source(spark, src, jobs.EVENTS_TOPIC), jobs.EVENTS_TOPIC, f"{base}/quarantine",
-                                f"{base}/checkpoint_quarantine", trigger=ONCE)
-    _run(sets, bad)
+    _run(jobs.start_filled_tiles(_source(spark, src, jobs.EVENTS_TOPIC), f"{base}/topic", f"{base}/checkpoint",
+                                 trigger=ONCE, quarantine=f"{base}/quarantine"))
     decoded = msg.decode(topics.read_topic(spark, f"{base}/topic", jobs.FILLED_TOPIC), jobs.FILLED_TOPIC,
                          keep=("partition", "msg_offset", "arrival_time"))
     return jobs.latest_per_key(decoded.filter("valid"), ["timestamp"], ["set"]).select("set", "timestamp")
@@ -134,6 +128,20 @@ def raw_to_stored_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_stored_counts(spark, f"{base}/table")
 
 
+def compact_stored_tables(spark: SparkSession, tables_dir: str, period_ms: int = sinks.PERIOD_MS) -> DataFrame:
+    """Fills the stored event and count tables, rewrites their finished hours, and reports what this saved."""
+    base, log = scratch_path(spark, "compact_stored_tables"), _log_path(tables_dir)
+    tables = {"vehicle_events": (jobs.EVENTS_TOPIC, jobs.start_save_events, ["id", "timestamp"]),
+              "counts_per_tile": (jobs.COUNTS_TOPIC, jobs.start_save_counts, ["tile", "timestamp"])}
+    saved = None
+    for name, (topic, start, keys) in tables.items():
+        _run(start(_source(spark, log, topic, once=True), f"{base}/{name}", f"{base}/{name}-checkpoint", trigger=ONCE))
+        report = sinks.compact_keyed_table(spark, f"{base}/{name}", keys, ["arrival_time", "partition", "msg_offset"], "timestamp", period_ms)
+        report = report.select(F.lit(name).alias("table_name"), "*")
+        saved = report if saved is None else saved.unionByName(report)
+    return saved
+
+
 def write_topic(spark: SparkSession, tables_dir: str, topic: str = jobs.EVENTS_TOPIC) -> DataFrame:
     """Republish one topic to a folder topic through the exactly-once file sink; returns the sink."""
     base = scratch_path(spark, "write_topic")
