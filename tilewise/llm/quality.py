@@ -9,6 +9,7 @@ All work on rows is done by Spark's own functions.
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,8 +124,9 @@ def p_good(measures: DataFrame) -> Column:
     are at most 3 ** len(RULES). Documents that fail the basics are decided already and don't count.
     """
     names = [f"vote_{k}" for k in range(len(RULES))]
-    counts = measures.where(~fails_basics()).select(*[v.alias(n) for v, n in zip(votes(), names)]).groupBy(*names).count().collect()
-    prior, weights = estimate(sorted((tuple(r[:-1]), r[-1]) for r in counts))
+    # Filters before the count would work the measures out once more.
+    counts = measures.select(*[v.alias(n) for v, n in zip(votes(), names)], fails_basics().alias("failed")).groupBy(*names, "failed").count().collect()
+    prior, weights = estimate(sorted((tuple(r[:-2]), r[-1]) for r in counts if not r.failed))
     odds = F.lit(prior)
     for vote, (bad, good) in zip(votes(), weights):
         odds = odds + F.when(vote == GOOD, good).when(vote == BAD, bad).otherwise(0.0)
@@ -153,7 +155,9 @@ def drop_low_quality(docs: DataFrame, text: str = "text") -> DataFrame:
     Texts are measured twice, once for the estimate and once to filter, so that they are never shuffled.
     """
     measures = docs.select(F.struct("*").alias("doc"), text_measures(F.col(text)).alias("m")).select("doc", *MEASURES)
-    return measures.where(~fails_basics() & (p_good(measures) >= 0.5)).select("doc.*")
+    marked = measures.select("doc", (~fails_basics() & (p_good(measures) >= 0.5)).alias("kept"))
+    # Counting the documents on their way keeps the filter behind the measures, which are then worked out once.
+    return marked.observe(f"quality {uuid.uuid4().hex}", F.count("*").alias("judged"), F.count_if("kept").alias("kept")).where("kept").select("doc.*")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
