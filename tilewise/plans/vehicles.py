@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tilewise.operators import encounters
+from tilewise.operators import encounters, journeys
 from tilewise.operators import fleet as fleet_op
 from tilewise.operators import vehicles as veh
 from tilewise.sources.tables import read_table
@@ -130,3 +130,8 @@ def predictability_model(spark: SparkSession, tables_dir: str, train_until: str
 def vehicle_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of vehicles that come within 50 m and 10 s of each other: convoys, transfers, crowded depots."""
     return encounters.vehicle_encounters(_reports(spark, tables_dir))
+
+
+def route_headways(spark: SparkSession, tables_dir: str, zoom: int = 18) -> DataFrame:
+    """Gaps between consecutive vehicles of one route in the same tile: bunching and holes in the service."""
+    return journeys.route_headways(_reports(spark, tables_dir), zoom)
