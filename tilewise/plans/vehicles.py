@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tilewise.operators import encounters, journeys
@@ -135,3 +137,15 @@ def vehicle_encounters(spark: SparkSession, tables_dir: str) -> DataFrame:
 def route_headways(spark: SparkSession, tables_dir: str, zoom: int = 18) -> DataFrame:
     """Gaps between consecutive vehicles of one route in the same tile: bunching and holes in the service."""
     return journeys.route_headways(_reports(spark, tables_dir), zoom)
+
+
+def tile_load_forecast(spark: SparkSession, tables_dir: str, start: str = "2026-05-04 08:00:00",
+                       end: str = "2026-05-04 09:00:00") -> DataFrame:
+    """Distinct vehicles expected in each zoom-14 tile, five minutes ahead, for every slot of an hour.
+
+    The model is trained on earlier reports and saved under the checkpoint folder.
+    """
+    from tilewise.operators import forecast
+    from tilewise.session import scratch_path
+    return forecast.forecast_loads(_reports(spark, tables_dir), dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end),
+                                   model_path=scratch_path(spark, "tile_load_model"))

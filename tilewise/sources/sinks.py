@@ -143,6 +143,21 @@ def read_keyed_table(spark: SparkSession, path: str, keys: list[str], order: lis
     return _latest(versions, keys, order, columns or [c for c in versions.columns if c not in keys and c != "batch_id"])
 
 
+def correct_keyed_table(spark: SparkSession, path: str, rows: DataFrame, keys: list[str], order: list[str]) -> None:
+    """Replaces the values of the keys in ``rows``, which have no version of their own.
+
+    Each row ranks just after the version it replaces, so whatever was or is delivered
+    later still wins. The last of the ``order`` columns must be a whole number. Repeated runs are harmless.
+    """
+    versions = stored_versions(spark, path)
+    last = versions.agg(F.max("batch_id")).first()[0]
+    replaced = versions.groupBy(*keys).agg(F.max(F.struct(*order)).alias("_version"))
+    ranks = {c: F.col(f"_version.{c}") for c in order}
+    ranks[order[-1]] += 1
+    ranked = rows.join(replaced, keys, "left").withColumns(ranks).drop("_version")
+    append_keyed_batch(ranked, path, 0 if last is None else last + 1)
+
+
 def compact_keyed_table(spark: SparkSession, path: str, keys: list[str], order: list[str], time: str,
                         period_ms: int = PERIOD_MS, upto: int | None = None) -> DataFrame:
     """Rewrites a keyed table as one row per key for each finished period of its ``time`` (epoch ms).

@@ -20,7 +20,7 @@ from tilewise.operators.reports import distinct_reports, enrich_events, to_stora
 from tilewise.session import scratch_path
 from tilewise.sources import sinks, topics
 from tilewise.sources.tables import read_table, read_table_stream, table_path
-from tilewise.streaming import jobs
+from tilewise.streaming import jobs, reconcile
 
 ONCE = jobs.Trigger(available_now=True)
 
@@ -104,6 +104,20 @@ def job_save_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_stored_counts(spark, f"{base}/table")
 
 
+def reconcile_stored_counts(spark: SparkSession, tables_dir: str, out: sinks.BatchWriter | None = None) -> DataFrame:
+    """Stored tile counts that differ from a recount of the events; those with a true value are corrected.
+
+    ``out`` takes the corrections (tile, value, timestamp), as a database's writer does; by
+    default they go to the stored table itself. Invalid messages of both topics are set aside.
+    """
+    base = scratch_path(spark, "reconcile_stored_counts")
+    table = f"{base}/table"
+    _run(jobs.start_save_counts(_source(spark, _log_path(tables_dir), jobs.COUNTS_TOPIC), table, f"{base}/checkpoint",
+                                f"{base}/quarantine", trigger=ONCE))
+    return reconcile.reconcile_counts(jobs.read_stored_counts(spark, table), job_count_per_tile(spark, tables_dir),
+                                      out or reconcile.table_corrector(spark, table))
+
+
 def job_filled_tiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Enriched topic into published occupied-tile sets; returns the latest set per window."""
     base = scratch_path(spark, "job_filled_tiles")
