@@ -1,8 +1,9 @@
 """URL parts and rules against plain Python; trust on a graph small enough to follow."""
 
+import random
 from collections import Counter
 
-from tilewise.llm.url_trust import RULES, judge_urls, page_verdicts
+from tilewise.llm.url_trust import RULES, judge_urls, page_verdicts, spread
 
 
 def parts(url):
@@ -46,3 +47,27 @@ def test_every_page_has_a_verdict(spark, small_dir):
     assert len(rows) == spark.read.parquet(f"{small_dir}/pages.parquet").count()
     assert Counter(r.verdict for r in rows).keys() == {"allow", "block"}
     assert judge_urls(spark.read.parquet(f"{small_dir}/pages.parquet").limit(0)).count() == 0
+
+
+def test_ranks_equal_a_plain_iteration_and_reach_far(spark):
+    rng = random.Random(8)
+    chain = [(f"h{i}", f"h{i + 1}", 1.0) for i in range(25)]
+    links = sorted({(a, b): (a, b, float(rng.randrange(1, 5))) for a, b in ((f"x{rng.randrange(12)}", f"x{rng.randrange(12)}") for _ in range(40)) if a != b}.values())
+    seeds = [("allow", "h0", 0.5), ("allow", "x1", 0.5), ("block", "x2", 1.0)]
+    got = {(r.kind, r.host): r.rank for r in spread(spark.createDataFrame([*chain, *links], "source string, target string, weight double"), spark.createDataFrame(seeds, "kind string, host string, seed double")).collect()}
+    expected = {}
+    for kind in ("allow", "block"):
+        edges = [(a, b, w) if kind == "allow" else (b, a, w) for a, b, w in [*chain, *links]]
+        total = Counter()
+        for a, _, w in edges:
+            total[a] += w
+        start = {h: 0.15 * s for k, h, s in seeds if k == kind}
+        ranks = Counter(start)
+        for _ in range(300):
+            turn = Counter(start)
+            for a, b, w in edges:
+                turn[b] += 0.85 * ranks[a] * w / total[a]
+            ranks = turn
+        expected |= {(kind, h): r for h, r in ranks.items() if r > 0}
+    assert got.keys() == expected.keys() and ("allow", "h25") in got
+    assert all(abs(got[k] - r) < 1e-3 for k, r in expected.items())
