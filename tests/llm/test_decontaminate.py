@@ -1,9 +1,14 @@
 """Benchmark passages against a brute-force search with a regular expression's words."""
 
 import hashlib
+import pickle
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
+
+from tilewise.llm import decontaminate
 from tilewise.llm.decontaminate import document_contamination, drop_contaminated, mark_contamination
 
 WORD = re.compile("[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -54,6 +59,19 @@ def test_marks_equal_a_brute_force_search(spark):
             assert sum(s.end_word - s.first_word for s in c.spans) == c.n_hit
 
 
+def test_colliding_hashes_and_index_size(monkeypatch):
+    docs, items = odd_rows()
+    known = [(str(i), t) for i, t in items if i is not None and t is not None]
+    hashes = decontaminate.prefix_hashes
+    monkeypatch.setattr(decontaminate, "prefix_hashes", lambda h, widths: ((w, x % np.uint64(3)) for w, x in hashes(h, widths)))
+    found = decontaminate.find(pa.array([t for _, t in docs], pa.string()), decontaminate.WindowIndex(known, 13), None).to_pylist()
+    assert [(c["n_words"], c["n_hit"], c["item_ids"]) for c in found] == [brute(t, known) for _, t in docs]
+    monkeypatch.undo()
+    rng = random.Random(6)
+    texts = [(str(i), " ".join(f"w{rng.randrange(9999)}" for _ in range(2000))) for i in range(100)]
+    assert len(pickle.dumps(decontaminate.WindowIndex(texts, 13))) < 12 * sum(len(t) for _, t in texts) + (2 << 20)
+
+
 def test_clean_documents_stay_with_all_their_columns(spark):
     passage = " ".join(f"w{i}" for i in range(20))
     docs = spark.createDataFrame([(1, passage, 5), (1, "clean text", 6), (None, None, None), (3, passage + " x" * 500, 7)],

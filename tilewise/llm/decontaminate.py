@@ -11,7 +11,7 @@ window; an item without words can't occur anywhere.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -51,37 +51,65 @@ def prefix_hashes(h: np.ndarray, widths: set[int]) -> Iterator[tuple[int, np.nda
 
 
 class WindowIndex:
-    """The windows of a block of benchmark items, by hash and by words."""
+    """The windows of a block of benchmark items: sorted hashes, each with where its words stand and whose they are.
+
+    Words stay in the items' own bytes, so the index takes several times the text's size, not a hundred.
+    """
 
     def __init__(self, items: list[tuple[str, str]], window: int):
-        self.items: dict[tuple[bytes, ...], list[str]] = {}
-        hashes: dict[int, list[np.ndarray]] = {}
-        texts = pa.array([text for _, text in items], pa.string())
-        for begin, part in text_slices(texts, WORD_BYTES):
-            h = part.hashes()
-            for d in range(len(part)):
-                low, high = part.first[d], part.first[d + 1]
-                width = min(window, high - low)
-                if width == 0:
-                    continue
-                words = part.words(low, high)
-                for k in range(len(words) - width + 1):
-                    owners = self.items.setdefault(tuple(words[k : k + width]), [])
-                    if items[begin + d][0] not in owners:
-                        owners.append(items[begin + d][0])
-                hashes.setdefault(int(width), []).extend(x for _, x in prefix_hashes(h[low:high], {int(width)}))
-        self.hashes = {width: np.unique(np.concatenate(x)) for width, x in hashes.items()}
+        self.ids = np.array([i for i, _ in items], dtype=object)
+        self.collided: dict[tuple[bytes, ...], set[str]] = {}  # windows that share a hash with other words
+        found: dict[int, list[tuple[np.ndarray, ...]]] = {}
+        parts, n_bytes, n_words = [], 0, 0
+        for begin, part in text_slices(pa.array([text for _, text in items], pa.string()), WORD_BYTES):
+            counts = np.diff(part.first)
+            owner = np.repeat(np.arange(len(part)), counts)
+            widths = np.minimum(counts, window)
+            for width, hashes in prefix_hashes(part.hashes(), set(widths[widths > 0].tolist())):
+                own = owner[: len(hashes)]
+                at = np.flatnonzero((widths[own] == width) & (np.arange(len(hashes)) + width <= part.first[own + 1]))
+                found.setdefault(width, []).append((hashes[at], n_words + at, (begin + own[at]).astype(np.int32)))
+            parts.append((part.normal[: len(part.data)], part.starts + n_bytes, part.ends + n_bytes))
+            n_bytes, n_words = n_bytes + len(part.data), n_words + len(part.starts)
+        self.letters, self.starts, self.ends = map(np.concatenate, zip(*parts)) if parts else (np.zeros(0, np.uint8), *[np.zeros(0, np.int64)] * 2)
+        self.windows = {width: self._grouped(width, *map(np.concatenate, zip(*rows))) for width, rows in found.items()}
         self.maybe = np.zeros(1 << 20, dtype=bool)  # by a hash's top bits: settles nearly all lookups
-        for x in self.hashes.values():
-            self.maybe[x >> np.uint64(44)] = True
-
-    def hits(self, h: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Window widths with the positions whose hash is in the set."""
-        for width, acc in prefix_hashes(h, set(self.hashes)):
+        for hashes, *_ in self.windows.values():
+            self.maybe[hashes >> np.uint64(44)] = True
+
+    def _words(self, place: int, width: int) -> list[bytes]:
+        return [self.letters[s:e].tobytes() for s, e in zip(self.starts[place : place + width], self.ends[place : place + width])]
+
+    def _grouped(self, width: int, hashes: np.ndarray, places: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Distinct hashes, the place of each one's words, and the bounds of its items in a list of owners."""
+        order = np.lexsort((owners, hashes))
+        hashes, places, owners = hashes[order], places[order], owners[order]
+        new = np.append(True, hashes[1:] != hashes[:-1])
+        first = np.flatnonzero(new)[np.cumsum(new) - 1]
+        keep = new | np.append(True, owners[1:] != owners[:-1])
+        for k in np.flatnonzero(~new):
+            words = self._words(places[k], width)
+            if words != self._words(places[first[k]], width):
+                self.collided.setdefault(tuple(words), set()).add(self.ids[owners[k]])
+                keep[k] = False
+        begin = np.flatnonzero(new[keep])
+        return hashes[new], places[new], np.append(begin, keep.sum()), owners[keep]
+
+    def hits(self, h: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Window widths with the positions whose hash is in the set, and the hash's row there."""
+        for width, acc in prefix_hashes(h, set(self.windows)):
             near = np.flatnonzero(self.maybe[acc >> np.uint64(44)])
-            known = self.hashes[width]
-            at = np.minimum(np.searchsorted(known, acc[near]), len(known) - 1)
-            yield width, near[known[at] == acc[near]]
+            known = self.windows[width][0]
+            rows = np.minimum(np.searchsorted(known, acc[near]), len(known) - 1)
+            same = known[rows] == acc[near]
+            yield width, near[same], rows[same]
+
+    def holders(self, width: int, row: int, words: list[bytes]) -> Collection[str]:
+        """The items that have these very words as a window."""
+        _, places, bounds, owners = self.windows[width]
+        if self._words(places[row], width) == words:
+            return self.ids[owners[bounds[row] : bounds[row + 1]]]
+        return self.collided.get(tuple(words), ())
 
 
 def runs(mask: np.ndarray) -> list[dict]:
@@ -95,10 +123,11 @@ def find(texts: pa.Array, index: WindowIndex, earlier: list | None) -> pa.Array:
     for begin, part in text_slices(texts, WORD_BYTES):
         owners: dict[int, set[str]] = {}
         hit = np.zeros(len(part.starts), dtype=bool)
-        for width, positions in index.hits(part.hashes()):
+        for width, positions, rows in index.hits(part.hashes()):
             docs = np.searchsorted(part.first, positions, side="right") - 1
-            for p, d in zip(positions[positions + width <= part.first[docs + 1]], docs[positions + width <= part.first[docs + 1]]):
-                if ids := index.items.get(tuple(part.words(p, p + width))):
+            whole = positions + width <= part.first[docs + 1]
+            for p, d, row in zip(positions[whole], docs[whole], rows[whole]):
+                if len(ids := index.holders(width, row, part.words(p, p + width))):
                     owners.setdefault(int(d), set()).update(ids)
                     hit[p : p + width] = True
         for d in range(len(part)):
