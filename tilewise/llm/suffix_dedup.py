@@ -157,6 +157,7 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFram
     """
     kept = stored(suffixes(docs), "suffixes")
     repeated = kept.groupBy("key").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a <> b").select("key")
+    repeated = stored(repeated, "keys")  # a join of two stored tables can split a frequent key over tasks
     kept = stored(kept.join(repeated, "key", "left_semi"), "repeated")
     found = all_neighbours(kept, "right").unionByName(all_neighbours(kept, "left")).distinct()
     begin = F.array().cast("array<struct<first_word:int,end_word:int,other_id:long>>")
