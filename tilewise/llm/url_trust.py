@@ -22,8 +22,8 @@ RULES = {
     "com/de/": "block",
 }
 DAMPING = 0.85
-SETTLED = 1e-4  # the ranks' summed change in a turn, at which they count as final
-TURNS = 6  # between two looks at that change
+SETTLED = 1e-4  # summed change of the ranks, over TURNS turns, at which they count as final
+TURNS = 5
 LINK = r"""(?i)<a\s[^>]*href\s*=\s*["']?(?:https?:)?//([^/"'?#\s>]+)"""
 
 
@@ -69,17 +69,16 @@ def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
         links.select(F.lit("block").alias("kind"), F.col("target").alias("source"), F.col("source").alias("target"), "weight"))
     total = edges.groupBy("kind", "source").agg(F.sum("weight").alias("total"))
     edges = stored(edges.join(total, ["kind", "source"]).select("kind", "source", "target", (F.col("weight") / F.col("total")).alias("share")), "edges")
-    # What a turn adds (fresh) is passed on in the next one, so it shrinks by the damping each time.
-    begun = F.col("seed") * (1 - DAMPING)
-    ranks = seeds.select("kind", "host", begun.alias("rank"), begun.alias("fresh"))
-    while (ranks.agg(F.sum("fresh")).first()[0] or 0.0) > SETTLED:
+    start = seeds.select("kind", "host", (F.col("seed") * (1 - DAMPING)).alias("rank"))
+    ranks, total, change = start, 0.0, 1.0
+    while change > SETTLED:
         for _ in range(TURNS):
-            passed = F.col("share") * F.col("fresh") * DAMPING
-            sent = edges.join(ranks.where("fresh > 0").select("kind", F.col("host").alias("source"), "fresh"), ["kind", "source"])
-            sent = sent.select("kind", F.col("target").alias("host"), passed.alias("rank"), passed.alias("fresh"))
-            ranks = ranks.withColumn("fresh", F.lit(0.0)).unionByName(sent).groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("fresh").alias("fresh"))
+            sent = edges.join(ranks.withColumnRenamed("host", "source"), ["kind", "source"]).select("kind", F.col("target").alias("host"), (F.col("share") * F.col("rank") * DAMPING).alias("rank"))
+            ranks = sent.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         ranks = stored(ranks, "ranks")
-    return ranks.drop("fresh")
+        grown = ranks.agg(F.sum("rank")).first()[0] or 0.0
+        total, change = grown, grown - total  # no rank ever falls, so this is the change of them all
+    return ranks
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None, suspicion: float = 1.0) -> DataFrame:
