@@ -4,7 +4,10 @@ import json
 
 import pytest
 
+from tilewise.operators import messages
 from tilewise.plans import areas
+from tilewise.schemas import STORAGE_RENAMES
+from tilewise.streaming import jobs
 
 
 @pytest.mark.parametrize("query,key", [(areas.geofence_events, "area_id"), (areas.watched_tile_alerts, "watch_id")])
@@ -13,3 +16,14 @@ def test_every_row_is_published(spark, small_dir, query, key):
     rows = query(spark, small_dir, out=lambda df, batch_id: sent.extend(json.loads(r.value) for r in df.collect())).collect()
     assert len(rows) > 0
     assert sorted(m[key] for m in sent) == sorted(r[key] for r in rows)
+
+
+def test_stored_events_come_back_from_their_messages(spark):
+    rows = [("1", "r", 0.1 + 0.2, -1e-7, 359.5, True, "10 \u00e4\"", 2**60, "0123"), ("1", None, 90.0, 1e10, 0.0, False, "", -1, ""), ("2", "r", 1.0, 2.0, 3.0, True, "x", 5, "3")]
+    schema = "id string, run_id string, latitude double, longitude double, heading double, predictable boolean, route_id string, timestamp long, quad_key string"
+    events, sent = spark.createDataFrame(rows, schema), []
+    records = jobs.republish_events(events, lambda df, batch_id: sent.extend(r.value for r in df.collect()), "again", start=-1, end=2**60 + 1)
+    assert sorted(sent) == sorted(r.value for r in records.collect()) and "runId" not in json.loads(sent[1])
+    back = messages.decode(records, jobs.EVENTS_TOPIC, keep=()).withColumnsRenamed(STORAGE_RENAMES)
+    assert {tuple(r) for r in back.where("valid").select(*events.columns).collect()} == set(rows)
+    assert [r.id for r in jobs.republish_events(events, lambda df, batch_id: None, start=0, end=2**60).collect()] == ["2"]

@@ -9,7 +9,7 @@ over many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tilewise.functions import tiles as tf
@@ -32,20 +32,22 @@ def _bucket(bucket_ms: int):
     return seq.time_bucket("arrival_time", bucket_ms)
 
 
-def vehicle_speeds(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
-    """Speed between each used report and the vehicle's previous one.
+def legs(located: DataFrame, cols: list[str], bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Each report of ``located`` that comes later than the vehicle's previous one, with the way between them.
 
-    ``distance_m`` is the haversine distance, ``seconds`` the arrival-time
-    difference; pairs with equal arrival time give no row.
+    Adds ``distance_m`` (haversine), ``seconds``, ``speed_kmh`` and the previous report's ``prev_`` values
+    of ``cols``. Pairs with equal arrival time are no legs.
     """
-    r = used(reports)
-    prev = seq.with_previous(r, ["id"], ORDER, ["latitude", "longitude", "arrival_time"], _bucket(bucket_ms))
+    prev = seq.with_previous(located, ["id"], ORDER, ["latitude", "longitude", "arrival_time", *cols], _bucket(bucket_ms))
     seconds = (F.unix_micros("arrival_time") - F.unix_micros("prev_arrival_time")) / F.lit(1e6)
     dist = tf.haversine_m("prev_latitude", "prev_longitude", "latitude", "longitude", EARTH_RADIUS_M)
     out = prev.filter(F.col("has_previous")).withColumns({"distance_m": dist, "seconds": seconds})
-    out = out.filter(F.col("seconds") > 0)
-    return out.select("id", "report_id", "distance_m", "seconds",
-                      (F.col("distance_m") / F.col("seconds") * F.lit(3.6)).alias("speed_kmh"))
+    return out.filter(F.col("seconds") > 0).withColumn("speed_kmh", F.col("distance_m") / F.col("seconds") * F.lit(3.6))
+
+
+def vehicle_speeds(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
+    """Speed between each used report and the vehicle's previous one."""
+    return legs(used(reports), [], bucket_ms).select("id", "report_id", "distance_m", "seconds", "speed_kmh")
 
 
 def run_distances(reports: DataFrame, bucket_ms: int = DEFAULT_BUCKET_MS) -> DataFrame:
@@ -173,9 +175,8 @@ def dedupe_reports(reports: DataFrame) -> DataFrame:
     return first.select(*[F.col(f"_first.{c}").alias(c) for c in meta], *payload)
 
 
-def reject_out_of_range_positions(reports: DataFrame) -> DataFrame:
-    """Each report's first problem (or null when valid)."""
-    r = distinct_reports(reports)
+def position_problem() -> Column:
+    """The first problem of a report, or null when it is valid."""
     required = ["id", "latitude", "longitude", "heading", "seconds_since_report", "predictable", "route_id"]
     missing = F.lit(False)
     for c in required:
@@ -183,16 +184,21 @@ def reject_out_of_range_positions(reports: DataFrame) -> DataFrame:
     lat, lon, hd = F.col("latitude"), F.col("longitude"), F.col("heading")
     bad_coord = F.isnan(lat) | (lat < -90) | (lat > 90) | F.isnan(lon) | (lon < -180) | (lon > 180)
     bad_heading = F.isnan(hd) | (hd < 0) | (hd > 360)
-    problem = (F.when(missing, F.lit("missing_field")).when(bad_coord, F.lit("bad_coordinate"))
-               .when(bad_heading, F.lit("bad_heading")).when(F.col("seconds_since_report") < 0, F.lit("negative_age")))
-    return r.select("report_id", problem.isNull().alias("valid"), problem.alias("problem"))
+    return (F.when(missing, F.lit("missing_field")).when(bad_coord, F.lit("bad_coordinate"))
+            .when(bad_heading, F.lit("bad_heading")).when(F.col("seconds_since_report") < 0, F.lit("negative_age")))
+
+
+def reject_out_of_range_positions(reports: DataFrame) -> DataFrame:
+    """Each report's first problem (or null when valid)."""
+    problem = position_problem()
+    return distinct_reports(reports).select("report_id", problem.isNull().alias("valid"), problem.alias("problem"))
 
 
 def write_validated(reports: DataFrame, valid_path: str, quarantine_path: str) -> None:
     """Write valid reports on and rejected ones, with their problem, to a quarantine table."""
-    checked = distinct_reports(reports).join(reject_out_of_range_positions(reports), "report_id")
-    checked.filter("valid").drop("valid", "problem").write.mode("append").parquet(valid_path)
-    checked.filter(~F.col("valid")).drop("valid").write.mode("append").parquet(quarantine_path)
+    checked = distinct_reports(reports).withColumn("problem", position_problem())
+    checked.filter("problem is null").drop("problem").write.mode("append").parquet(valid_path)
+    checked.filter("problem is not null").write.mode("append").parquet(quarantine_path)
 
 
 def start_last_position(stream: DataFrame, table: str, checkpoint: str, zoom: int = 23,

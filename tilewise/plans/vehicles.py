@@ -149,3 +149,27 @@ def tile_load_forecast(spark: SparkSession, tables_dir: str, start: str = "2026-
     from tilewise.session import scratch_path
     return forecast.forecast_loads(_reports(spark, tables_dir), dt.datetime.fromisoformat(start), dt.datetime.fromisoformat(end),
                                    model_path=scratch_path(spark, "tile_load_model"))
+
+
+def regular_tracks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vehicle's position at each full minute, for playback and models that need an even clock."""
+    return journeys.regular_tracks(_reports(spark, tables_dir))
+
+
+def vehicle_stop_dwell(spark: SparkSession, tables_dir: str, max_speed: float = 3.0) -> DataFrame:
+    """Time that vehicles stand still in each watched tile: slow stops, blocked junctions, long layovers."""
+    return journeys.stop_dwell(_reports(spark, tables_dir), read_table(spark, tables_dir, "watched_tiles"), max_speed)
+
+
+def route_service_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Service delivered per route, with subtotals per mode and agency and a grand total, for operator contracts."""
+    return fleet_op.route_service_report(_reports(spark, tables_dir), read_table(spark, tables_dir, "routes"))
+
+
+def curated_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean position table; rejected reports go to a quarantine table beside it."""
+    from tilewise.session import scratch_path
+    base = scratch_path(spark, "curated_positions")
+    fleet_op.write_curated(_reports(spark, tables_dir), read_table(spark, tables_dir, "fleet_vehicles"), read_table(spark, tables_dir, "routes"),
+                           f"{base}/clean", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/clean")

@@ -151,6 +151,24 @@ def read_stored_events(spark, table: str) -> DataFrame:
         *STORED_EVENT_COLUMNS)
 
 
+def republish_events(events: DataFrame, out: str | sinks.BatchWriter, topic: str = "vehicles",
+                     start: int | None = None, end: int | None = None) -> DataFrame:
+    """Publishes stored events again as enriched messages, for jobs that have to count them anew.
+
+    Takes events with ``start <= timestamp < end`` (epoch ms; open where None). ``out`` is a folder
+    topic or a writer such as :func:`sinks.kafka_batch_writer`. A repeated run sends all of them again, which changes no
+    count, since consumers go by vehicle and timestamp. Returns ``id, timestamp, topic, msg_key, value``.
+    """
+    chosen = events if start is None else events.where(F.col("timestamp") >= start)
+    chosen = chosen if end is None else chosen.where(F.col("timestamp") < end)
+    sent_names = {stored: sent for sent, stored in STORAGE_RENAMES.items()}
+    fields = [F.col(c).alias(sent_names.get(c, c)) for c in STORED_EVENT_COLUMNS]
+    records = chosen.select("id", "timestamp", F.lit(topic).alias("topic"), F.lit(None).cast("string").alias("msg_key"),
+                            F.to_json(F.struct(*fields)).alias("value"))
+    sinks.append_topic_batch(records, out, topic, 0)
+    return records
+
+
 def _start_recount(source: DataFrame, checkpoint: str, quarantine: str | None, trigger: Trigger, publish) -> StreamingQuery:
     """Hands each batch's valid enriched events to ``publish``; the stream itself keeps no state."""
     decoded = countable(_decoded_stream(source, EVENTS_TOPIC))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tilewise.operators import crowding
 from tilewise.operators import messages as msg
 from tilewise.operators import windows as win
 from tilewise.operators.metrics import batch_row_counts as _batch_row_counts
@@ -104,6 +105,22 @@ def job_save_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return jobs.read_stored_counts(spark, f"{base}/table")
 
 
+def events_with_tile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored event with the latest count published for its tile by then.
+
+    The save jobs keep both tables current; each read joins what has arrived on either topic
+    so far, so a late message counts as if it had been in time.
+    """
+    return crowding.events_with_tile_counts(job_save_events(spark, tables_dir), job_save_counts(spark, tables_dir))
+
+
+def replay_stored_events(spark: SparkSession, tables_dir: str, bootstrap_servers: str | None = None, topic: str = "vehicles",
+                         start: int | None = None, end: int | None = None) -> DataFrame:
+    """Stored events published again, to Kafka or by default to a folder topic; returns the records."""
+    out = sinks.kafka_batch_writer(bootstrap_servers, topic) if bootstrap_servers else scratch_path(spark, "replay_stored_events")
+    return jobs.republish_events(job_save_events(spark, tables_dir), out, topic, start, end)
+
+
 def reconcile_stored_counts(spark: SparkSession, tables_dir: str, out: sinks.BatchWriter | None = None) -> DataFrame:
     """Stored tile counts that differ from a recount of the events; those with a true value are corrected.
 
