@@ -27,10 +27,11 @@ that this leaves unconnected are compared with all others of their bucket.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tilewise.llm.components import follow, roots
@@ -39,6 +40,7 @@ from tilewise.llm.words import ODD, SPACED, mix, rolling, text_slices
 from tilewise.sources.tables import read_table
 
 SKETCH = 64  # 64-bit words of a set's parity sketch
+FOLDED = 16  # words of a sketch folded on itself, which rules out most pairs for a fraction of the work
 COUNTER_BITS = 18  # segment contents are counted in so many (2 ** 18) hashed counters
 
 
@@ -192,6 +194,17 @@ def sketch_fits(percent: int):
     return (100 + percent) * bits <= (100 - percent) * (F.col("n_u") + F.col("n_v"))
 
 
+def folded_words() -> list[Column]:
+    """The sketch's parities, folded into ``FOLDED`` columns. Folding can only hide differences, never add any."""
+    return [reduce(Column.bitwiseXOR, (F.col("sketch")[k] for k in range(i, SKETCH, FOLDED))).alias(f"fold{i}") for i in range(FOLDED)]
+
+
+def folded_fits(percent: int):
+    """Whether two sets' folded sketches allow a link. Without array functions, so that it compiles to a few instructions a word."""
+    bits = reduce(Column.__add__, (F.bit_count(F.col(f"a{i}").bitwiseXOR(F.col(f"b{i}"))) for i in range(FOLDED)))
+    return (100 + percent) * bits <= (100 - percent) * (F.col("n_u") + F.col("n_v"))
+
+
 def side(rows: DataFrame, names: dict[str, str]) -> DataFrame:
     return rows.select(*(F.col(old).alias(new) for old, new in names.items()))
 
@@ -213,10 +226,11 @@ def remaining_pairs(members: DataFrame, sketches: DataFrame, up: DataFrame, perc
     same = Window.partitionBy("key")
     members = follow(members.select("key", "id", F.col("id").alias("label")), up, "label")
     split = members.withColumn("least", F.min("label").over(same)).withColumn("most", F.max("label").over(same)).where("least <> most")
-    split = stored(split.select("key", "id", "label").join(sketches, "id"), "buckets")
-    left = side(split, {"key": "key", "id": "u", "n": "n_u", "sketch": "a", "label": "label"})
-    right = side(split, {"key": "key", "id": "v", "n": "n_v", "sketch": "b", "label": "other"})
-    return left.join(right, "key").where("label < other").where(size_fits(percent)).where(sketch_fits(percent)).select("u", "v").distinct()
+    split = stored(split.select("key", "id", "label").join(sketches, "id").select("*", *folded_words()), "buckets")
+    left = side(split, {"key": "key", "id": "u", "n": "n_u", "sketch": "a", "label": "label"} | {f"fold{i}": f"a{i}" for i in range(FOLDED)})
+    right = side(split, {"key": "key", "id": "v", "n": "n_v", "sketch": "b", "label": "other"} | {f"fold{i}": f"b{i}" for i in range(FOLDED)})
+    fits = F.when(folded_fits(percent), sketch_fits(percent)).otherwise(False)
+    return left.join(right, "key").where("label < other").where(size_fits(percent)).where(fits).select("u", "v").distinct()
 
 
 def full_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
