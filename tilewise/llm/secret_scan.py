@@ -167,6 +167,7 @@ def listed(secrets: Column) -> Column:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, positions and a digest of the secrets in every document."""
     found = with_secrets(read_table(spark, tables_dir, "documents").select("doc_id", "text")).select("doc_id", "secrets")
-    base = F.filter("secrets", lambda s: s["kind"] < KINDS.index("entropy"))
-    counts = [F.size(F.filter("secrets", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}") for k in range(3)]
+    base = F.filter("secrets", lambda s: s["kind"] < RANDOM)
+    number = lambda k: F.size(F.filter("secrets", lambda s: s["kind"] == k)).cast("long").alias(f"n_{KINDS[k]}")
+    counts = [number(k) for k in range(RANDOM)]
     return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
