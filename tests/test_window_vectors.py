@@ -52,3 +52,13 @@ def test_matches_brute_force_across_ordering_groups(spark):
         got = {(r["tile"], r["timestamp"]): r["value"] for r in
                win.distinct_per_window(_frame(spark, rows), ["tile"], group_slots=group_slots).collect()}
         assert got == brute_force(rows, 20000, 2000)
+
+
+def _reports(spark, rows):
+    return spark.createDataFrame([(v, 10.0, lon, t) for v, lon, t in rows], "id string, latitude double, longitude double, t long").selectExpr(
+        "id", "latitude", "longitude", "timestamp_millis(t) arrival_time")
+
+
+def test_two_window_ends_share_a_sum(spark):
+    plan = win.count_per_tile(_reports(spark, [("a", 1.0, 0)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" AS _n") * 2 == win.GROUP_SLOTS == 20
