@@ -59,6 +59,22 @@ def _reports(spark, rows):
         "id", "latitude", "longitude", "timestamp_millis(t) arrival_time")
 
 
+def test_changes_match_brute_force_and_need_no_union(spark):
+    rng = random.Random(5)
+    rows = [(rng.choice("abc"), rng.choice((1.0, 2.0)), rng.randrange(-50000, 200000)) for _ in range(60)]
+    reports = _reports(spark, rows)
+    for length, feed in ((20000, win.count_change_feed(reports)), (4000, win.filled_tiles_changes(reports))):
+        counts = brute_force([(v, lon, t) for v, lon, t in rows], length, 2000)
+        ends = {(lon, e + d) for lon, e in counts for d in (0, 2000)}
+        steps = [(e, counts.get((lon, e), 0), counts.get((lon, e - 2000), 0)) for lon, e in ends]
+        if length == 20000:
+            assert sorted((r.timestamp, r.value, r.previous) for r in feed.collect()) == sorted(s for s in steps if s[1] != s[2])
+        else:
+            expected = sorted((e, "entered" if now else "left") for e, now, before in steps if bool(now) != bool(before))
+            assert sorted((r.timestamp, r.change) for r in feed.collect()) == expected
+        assert "Union" not in feed._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_two_window_ends_share_a_sum(spark):
     plan = win.count_per_tile(_reports(spark, [("a", 1.0, 0)]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(" AS _n") * 2 == win.GROUP_SLOTS == 20
