@@ -18,6 +18,15 @@ def test_every_row_is_published(spark, small_dir, query, key):
     assert sorted(m[key] for m in sent) == sorted(r[key] for r in rows)
 
 
+def test_alerts_lie_in_the_topic_once_in_order_of_their_watch(spark, small_dir, tmp_path):
+    for run in ("a", "b"):
+        rows = areas.watched_tile_alerts(spark, small_dir, out=f"{tmp_path}/{run}")
+    one, two = ({(r.partition, r.msg_offset): r.value for r in spark.read.parquet(f"{tmp_path}/{run}").collect()} for run in ("a", "b"))
+    assert one == two and len(one) == rows.count() > 0
+    watches = [(place[0], json.loads(one[place])["watch_id"]) for place in sorted(one)]
+    assert watches == sorted(watches)
+
+
 def test_stored_events_come_back_from_their_messages(spark):
     rows = [("1", "r", 0.1 + 0.2, -1e-7, 359.5, True, "10 \u00e4\"", 2**60, "0123"), ("1", None, 90.0, 1e10, 0.0, False, "", -1, ""), ("2", "r", 1.0, 2.0, 3.0, True, "x", 5, "3")]
     schema = "id string, run_id string, latitude double, longitude double, heading double, predictable boolean, route_id string, timestamp long, quad_key string"
