@@ -96,3 +96,10 @@ def test_pyramid_laws(spark, tables_dir):
     totals = {r["zoom"]: r["s"] for r in pyr.groupBy("zoom").agg(F.sum("reports").alias("s")).collect()}
     assert len(set(totals.values())) == 1 and len(totals) == 24
     assert pyr.filter("zoom = 0").first()["tile"] == ""
+
+
+def test_cluster_turns_join_nothing(spark):
+    edges = spark.createDataFrame([(1, 1, 2), (1, 2, 1), (1, 2, 3), (1, 3, 2)], "g long, u long, v long")
+    turn = occupancy._small_star(occupancy._large_star(edges))
+    assert "Join" not in turn._jdf.queryExecution().optimizedPlan().toString()
+    assert {tuple(r) for r in turn.collect()} == {(1, 1, 2), (1, 2, 1), (1, 1, 3), (1, 3, 1)}
