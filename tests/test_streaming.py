@@ -214,3 +214,15 @@ def test_launcher_outputs():
     assert _output(JobConfig("enrich", bootstrap_servers="broker:9092", out="/folder"), "/state") == "/folder"
     assert _output(JobConfig("save_vehicle_events", bootstrap_servers="broker:9092"), "/state") == "/state/out"
     assert _output(JobConfig("save_vehicle_events", writer=named_writer("builtins:print")), "/state") is print
+
+
+def test_touched_windows_are_counted_with_what_came_before(spark):
+    seen = scratch_path(spark, "touched")
+    batch = lambda *rows: spark.createDataFrame([(v, 10.0, 20.0, t) for v, t in rows], "id string, latitude double, longitude double, t long").selectExpr(
+        "id", "latitude", "longitude", "timestamp_millis(t) arrival_time")
+    counts = lambda reports, batch_id: {r.timestamp: r.value for r in jobs.touched_tile_counts(reports, seen, batch_id).collect()}
+    assert counts(batch(("a", 1000), ("a", 1500)), 0) == {end: 1 for end in range(2000, 22000, 2000)}
+    late = {end: 1 + (end < 22000) for end in range(12000, 32000, 2000)}
+    assert counts(batch(("b", 11000)), 1) == late
+    assert counts(batch(("b", 11000)), 1) == late  # repeated after a restart
+    assert jobs.touched_tile_counts(batch(("a", 0)).limit(0), seen, 2) is None

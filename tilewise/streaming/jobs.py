@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tilewise.functions import tiles as tf
 from tilewise.operators import messages as msg
 from tilewise.operators.metrics import batch_row_counts, observe_rows
 from tilewise.operators.reports import with_quadkey
-from tilewise.operators.windows import distinct_per_window, window_ends
+from tilewise.operators.windows import _used_tiles, distinct_per_window, window_ends
 from tilewise.schemas import STORAGE_RENAMES
 from tilewise.sources import sinks
 from tilewise.streaming import recount
@@ -192,18 +193,28 @@ def start_count_per_tile(source: DataFrame, out_topic: str, checkpoint: str, len
     """
     def publish(events: DataFrame, batch_id: int) -> None:
         rows = events.select(F.col("quadKey").alias("tile"), "id", F.col("timestamp").alias("t_ms"))
-        found = recount.remembered(rows, f"{checkpoint.rstrip('/')}-seen", "t_ms", length_ms, slide_ms)
+        found = recount.remembered(rows, f"{checkpoint.rstrip('/')}-seen", "t_ms", length_ms, slide_ms, batch_id)
         if found is None:
             return
-        past, own = found
-        near = past.join(own.select("tile").distinct(), "tile", "left_semi")
-        counts = distinct_per_window(near, ["tile"], "id", "t_ms", length_ms, slide_ms)
-        counts = counts.join(recount.touched_windows(own, ["tile"], length_ms, slide_ms), ["tile", "timestamp"], "left_semi")
+        counts = distinct_per_window(found[0], ["tile"], "id", "t_ms", length_ms, slide_ms, fresh="fresh")
         sinks.append_topic_batch(counts.select(F.to_json(F.struct("tile", "value", "timestamp")).alias("value")), out_topic, COUNTS_TOPIC, batch_id)
 
     return _start_recount(source, checkpoint, quarantine, trigger, publish)
 
 
+def touched_tile_counts(reports: DataFrame, seen: str, batch_id: int, length_ms: int = 20000, slide_ms: int = 2000,
+                        zoom: int = 23) -> DataFrame | None:
+    """Exact ``tile, value, timestamp`` of every window that a batch of position reports touches.
+
+    Earlier reports are remembered in the table ``seen``. None if the batch holds no usable report.
+    """
+    found = recount.remembered(_used_tiles(reports, zoom), seen, "t_ms", length_ms, slide_ms, batch_id)
+    if found is None:
+        return None
+    counts = distinct_per_window(found[0], ["tile_code"], "id", "t_ms", length_ms, slide_ms, fresh="fresh")
+    return counts.select(tf.quadkey_from_code("tile_code", zoom).alias("tile"), "value", "timestamp")
+
+
 def start_save_counts(source: DataFrame, table: str, checkpoint: str, quarantine: str | None = None,
                       trigger: Trigger = Trigger()) -> StreamingQuery:
     """Count topic -> keyed counts table ``(tile, timestamp)``; the latest delivery wins."""
@@ -230,7 +241,7 @@ def start_filled_tiles(source: DataFrame, out_topic: str, checkpoint: str, lengt
     """Enriched topic -> occupied-tile set messages ``{set, timestamp}`` for every window that a batch touches."""
     def publish(events: DataFrame, batch_id: int) -> None:
         rows = events.select(F.col("quadKey").alias("tile"), F.col("timestamp").alias("t_ms"))
-        found = recount.remembered(rows, f"{checkpoint.rstrip('/')}-seen", "t_ms", length_ms, slide_ms)
+        found = recount.remembered(rows, f"{checkpoint.rstrip('/')}-seen", "t_ms", length_ms, slide_ms, batch_id)
         if found is None:
             return
         past, own = found

@@ -18,12 +18,14 @@ from tilewise.functions.timefn import check_window, slot, window_end_slots
 PERIOD_MS = 600_000
 
 
-def remembered(rows: DataFrame, seen: str, time: str, length_ms: int, slide_ms: int, period_ms: int = PERIOD_MS) -> tuple[DataFrame, DataFrame] | None:
+def remembered(rows: DataFrame, seen: str, time: str, length_ms: int, slide_ms: int, batch_id: int,
+               period_ms: int = PERIOD_MS) -> tuple[DataFrame, DataFrame] | None:
     """Adds a batch's rows to the table ``seen`` and returns what their windows hold.
 
     ``rows`` has a ``time`` in epoch ms and the columns to remember. Returns the
-    distinct remembered rows near the batch, with the start of their slot as
-    ``time``, and the slots of the batch, which tell the touched windows. None for an empty batch.
+    remembered rows near the batch, with the start of their slot as ``time`` and whether they
+    came with this batch as ``fresh``, and the slots of the batch, which tell the touched windows.
+    Rows that several batches brought are repeated. None for an empty batch.
     """
     k = check_window(length_ms, slide_ms)
     period = lambda s: slot(s * F.lit(slide_ms), period_ms)
@@ -36,10 +38,12 @@ def remembered(rows: DataFrame, seen: str, time: str, length_ms: int, slide_ms:
             return None
     finally:
         slots.unpersist()
-    own.withColumn("period", period(F.col("slot"))).write.mode("append").partitionBy("period").parquet(seen)
+    marked = own.withColumn("batch", F.lit(batch_id).cast("long"))
+    marked.withColumn("period", period(F.col("slot"))).write.mode("append").partitionBy("period").parquet(seen)
     folders = f"{seen.rstrip('/')}/period={{{','.join(map(str, periods))}}}"
-    past = rows.sparkSession.read.schema(own.schema).parquet(folders).distinct()
-    return past.withColumn(time, F.col("slot") * F.lit(slide_ms)).drop("slot"), own
+    past = rows.sparkSession.read.schema(marked.schema).parquet(folders)
+    fresh = F.coalesce(F.col("batch") == batch_id, F.lit(False))  # rows stored without their batch are old
+    return past.withColumns({time: F.col("slot") * F.lit(slide_ms), "fresh": fresh}).drop("slot", "batch"), own
 
 
 def touched_windows(own: DataFrame, keys: list[str], length_ms: int, slide_ms: int) -> DataFrame:

@@ -199,15 +199,20 @@ def upsert_vehicle_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upsert_tile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Keep a keyed table of exact tile counts current while reports stream in."""
+    """Keep a keyed table of exact tile counts current while reports stream in.
+
+    The stream itself keeps no state: the windows that a batch touches are counted anew
+    from the reports remembered beside the checkpoint.
+    """
     base = scratch_path(spark, "upsert_tile_counts")
     stream = read_table_stream(spark, tables_dir, "position_reports")
-    counts = win.count_per_tile(stream, watermark_ms=None)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        sinks.append_keyed_batch(batch, f"{base}/table", batch_id)
+        counts = jobs.touched_tile_counts(batch, f"{base}/seen", batch_id)
+        if counts is not None:
+            sinks.append_keyed_batch(counts, f"{base}/table", batch_id)
 
-    q = (counts.writeStream.outputMode("update").foreachBatch(write)
+    q = (stream.writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(**ONCE.options()).start())
     _run(q)
     return sinks.read_keyed_table(spark, f"{base}/table", ["tile", "timestamp"], [], ["value"]).select(
