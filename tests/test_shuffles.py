@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from tilewise.operators.areas import reports_in_boxes
+from tilewise.operators.journeys import area_travel_times
 
 AT = dt.datetime(2026, 5, 4, 6)
 
@@ -36,3 +37,9 @@ def plan(df):
 
 def test_reports_are_not_shuffled_once_per_level_to_find_their_areas(reports, areas, no_small_tables):
     assert "SortMergeJoin" not in plan(reports_in_boxes(reports, areas))
+
+
+def test_travel_times_shuffle_exits_but_not_trips(reports, areas, no_small_tables):
+    text = plan(area_travel_times(reports, areas))
+    trips = text.index("explode(_to")
+    assert "Exchange" not in text[:trips]
