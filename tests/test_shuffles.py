@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from tilewise.operators import windows as win
 from tilewise.operators.areas import reports_in_boxes
 from tilewise.operators.journeys import area_travel_times
 from tilewise.operators.watched import watched_tile_counts, watched_tile_ring_counts
@@ -50,3 +51,7 @@ def test_travel_times_shuffle_exits_but_not_trips(reports, areas, no_small_table
 def test_reports_are_not_shuffled_once_per_zoom_to_find_watched_tiles(spark, reports, no_small_tables, count):
     text = plan(count(reports, spark.createDataFrame([("120230002213",), ("1202300022",)], "quad_key string")))
     assert "SortMergeJoin" not in text and text.count("Exchange hashpartitioning(_id") == 1
+
+
+def test_zooms_share_one_shuffle(reports):
+    assert plan(win.multi_zoom_counts(reports)).count("Exchange") == 1
