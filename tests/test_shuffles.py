@@ -55,3 +55,7 @@ def test_reports_are_not_shuffled_once_per_zoom_to_find_watched_tiles(spark, rep
 
 def test_zooms_share_one_shuffle(reports):
     assert plan(win.multi_zoom_counts(reports)).count("Exchange") == 1
+
+
+def test_tile_counts_take_one_shuffle(reports):
+    assert plan(win.count_per_tile(reports)).count("Exchange") == 1
