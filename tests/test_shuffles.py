@@ -59,3 +59,7 @@ def test_zooms_share_one_shuffle(reports):
 
 def test_tile_counts_take_one_shuffle(reports):
     assert plan(win.count_per_tile(reports)).count("Exchange") == 1
+
+
+def test_sketches_are_not_shuffled(reports):
+    assert plan(win.approx_count_per_tile(reports)).count("Exchange") == 1
