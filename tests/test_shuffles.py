@@ -63,3 +63,8 @@ def test_tile_counts_take_one_shuffle(reports):
 
 def test_sketches_are_not_shuffled(reports):
     assert plan(win.approx_count_per_tile(reports)).count("Exchange") == 1
+
+
+def test_a_vehicles_tiles_are_folded_before_they_are_shuffled(reports):
+    text = plan(win.tile_pyramid_counts(reports))
+    assert text[:text.index("Generate explode")].count("Exchange") == 1
