@@ -1,5 +1,7 @@
 """Streams against batch: every job's final output equals the batch result."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, spark_frame
@@ -110,6 +112,22 @@ def test_append_stream_emits_only_final_windows(spark, small_dir):
     assert streamed.select("tile", "value", "timestamp").exceptAll(batch).count() == 0
 
 
+def test_final_windows_are_appended_once_and_without_stream_state(spark, tmp_path):
+    """Made-up reports in two files, one per batch; the second brings a late one."""
+    schema = "id string, latitude double, longitude double, arrival_time timestamp"
+    at = lambda s: dt.datetime.fromtimestamp(1_777_874_400 + s, dt.timezone.utc)
+    source, out = str(tmp_path / "reports"), str(tmp_path / "out")
+    for batch in ([("a", 1.0, 1.0, at(1)), ("b", 1.0, 1.0, at(15))], [("late", 1.0, 1.0, at(1)), ("c", 1.0, 1.0, at(40)), (None, 1.0, 1.0, at(90))]):
+        spark.createDataFrame(batch, schema).coalesce(1).write.mode("append").parquet(source)
+        query = jobs.start_final_counts(spark.readStream.schema(schema).parquet(source), out, str(tmp_path / "checkpoint"), trigger=replay.ONCE)
+        query.awaitTermination()
+        assert query.exception() is None and not query.lastProgress["stateOperators"]
+    got = {(r.timestamp // 1000 - 1_777_874_400): r.value for r in spark.read.parquet(out).collect()}
+    # Ends up to 12 were final before the late report came; those after 38 are still open.
+    assert got == {**{e: 1 for e in range(2, 13, 2)}, 14: 2, **{e: 3 for e in (16, 18, 20)}, **{e: 1 for e in range(22, 35, 2)}}
+    assert spark.read.parquet(out).count() == len(got)
+
+
 def test_last_position_table_equals_batch(spark, small_dir):
     from tilewise.operators import vehicles
     from tilewise.sources.tables import read_table_stream

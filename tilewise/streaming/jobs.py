@@ -21,12 +21,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tilewise.functions import tiles as tf
+from tilewise.functions.timefn import check_window, epoch_ms, slot
 from tilewise.operators import messages as msg
 from tilewise.operators.metrics import batch_row_counts, observe_rows
-from tilewise.operators.reports import with_quadkey
-from tilewise.operators.windows import _used_tiles, distinct_per_window, window_ends
+from tilewise.operators.reports import is_used, with_quadkey
+from tilewise.operators.windows import _used_tiles, count_per_tile, distinct_per_window, window_ends
 from tilewise.schemas import STORAGE_RENAMES
 from tilewise.sources import sinks
+from tilewise.sources.tables import child_names
 from tilewise.streaming import recount
 
 RAW_TOPIC = "raw_vehicle_events"
@@ -215,6 +217,36 @@ def touched_tile_counts(reports: DataFrame, seen: str, batch_id: int, length_ms:
     return counts.select(tf.quadkey_from_code("tile_code", zoom).alias("tile"), "value", "timestamp")
 
 
+def start_final_counts(reports: DataFrame, out: str, checkpoint: str, watermark_ms: int = 2000, length_ms: int = 20000,
+                       slide_ms: int = 2000, zoom: int = 23, trigger: Trigger = Trigger()) -> StreamingQuery:
+    """Position reports -> ``tile, value, timestamp``, each window appended once, when it is final.
+
+    A window is final as soon as it ends ``watermark_ms`` or more before the latest report. Later reports
+    no longer count for it. Between batches only the reports of open windows are kept, beside the
+    checkpoint, so nothing is held for each tile and window.
+    """
+    kept = f"{checkpoint.rstrip('/')}-open"
+
+    def final_until(rows: DataFrame) -> int:
+        last = rows.agg(F.max(epoch_ms("arrival_time"))).first()[0]
+        return -MOST_MS if last is None else last - watermark_ms
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rows, before = batch.filter(is_used()).select("id", "latitude", "longitude", "arrival_time"), -MOST_MS
+        if batch_id > 0:
+            earlier = batch.sparkSession.read.schema(rows.schema).parquet(f"{kept}/batch_id={batch_id - 1}")
+            rows, before = rows.unionByName(earlier), final_until(earlier)
+        until = final_until(rows)
+        folder = f"{out.rstrip('/')}/batch_id={batch_id}"
+        if "_SUCCESS" not in child_names(batch.sparkSession, folder):  # else a restart repeats a finished batch
+            counts = count_per_tile(rows, zoom, length_ms, slide_ms)
+            counts.filter((F.col("timestamp") > before) & (F.col("timestamp") <= until)).write.mode("append").parquet(folder)
+        last_end = (slot(epoch_ms("arrival_time"), slide_ms) + check_window(length_ms, slide_ms)) * slide_ms
+        rows.filter(last_end > until).write.mode("append").parquet(f"{kept}/batch_id={batch_id}")
+
+    return reports.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint).trigger(**trigger.options()).start()
+
+
 def start_save_counts(source: DataFrame, table: str, checkpoint: str, quarantine: str | None = None,
                       trigger: Trigger = Trigger()) -> StreamingQuery:
     """Count topic -> keyed counts table ``(tile, timestamp)``; the latest delivery wins."""

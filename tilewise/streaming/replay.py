@@ -228,9 +228,10 @@ def _append_stream(spark: SparkSession, name: str, frame: DataFrame) -> DataFram
 
 
 def count_per_tile_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tile counts emitted in append mode with a 2 s watermark; windows still open are not emitted."""
-    stream = read_table_stream(spark, tables_dir, "position_reports")
-    return _append_stream(spark, "count_per_tile_streaming", win.count_per_tile(stream, watermark_ms=2000))
+    """Tile counts appended once their window is 2 s behind the latest report; windows still open are not emitted."""
+    base = scratch_path(spark, "count_per_tile_streaming")
+    _run(jobs.start_final_counts(read_table_stream(spark, tables_dir, "position_reports"), f"{base}/out", f"{base}/checkpoint", trigger=ONCE))
+    return spark.read.parquet(f"{base}/out").select("tile", "value", "timestamp")
 
 
 def filled_tiles_streaming(spark: SparkSession, tables_dir: str) -> DataFrame:
