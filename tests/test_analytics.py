@@ -103,3 +103,14 @@ def test_cluster_turns_join_nothing(spark):
     turn = occupancy._small_star(occupancy._large_star(edges))
     assert "Join" not in turn._jdf.queryExecution().optimizedPlan().toString()
     assert {tuple(r) for r in turn.collect()} == {(1, 1, 2), (1, 2, 1), (1, 1, 3), (1, 3, 1)}
+
+
+def test_areas_overlap_in_a_tile_that_they_touch_apart_and_across_the_antimeridian(spark):
+    rows = [(1, 48.1001, 11.5001, 48.1, 11.5002), (2, 48.1001, 11.5021, 48.1, 11.5022), (3, 0.01, 179.99, 0.0, -179.99), (4, 0.01, 179.98, 0.0, -179.98), (5, 0.01, -180.0, 0.0, -179.99)]
+    areas = spark.createDataFrame(rows, "area_id long, north double, west double, south double, east double")
+    cover = {}
+    for r in tiles_op.cover_boxes(areas, zoom=16).collect():
+        cover.setdefault(r.area_id, set()).add(r.tile)
+    expected = {(a, b): len(cover[a] & cover[b]) for a in cover for b in cover if a < b and cover[a] & cover[b]}
+    assert (1, 2) in expected and (3, 4) in expected and (4, 5) in expected
+    assert sorted(map(tuple, box_overlaps(areas).collect())) == sorted((*pair, n) for pair, n in expected.items())

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from tilewise.operators import windows as win
-from tilewise.operators.areas import reports_in_boxes
+from tilewise.operators.areas import box_overlaps, reports_in_boxes
 from tilewise.operators.journeys import area_travel_times
 from tilewise.operators.watched import watched_tile_counts, watched_tile_ring_counts
 
@@ -68,3 +68,7 @@ def test_sketches_are_not_shuffled(reports):
 def test_a_vehicles_tiles_are_folded_before_they_are_shuffled(reports):
     text = plan(win.tile_pyramid_counts(reports))
     assert text[:text.index("Generate explode")].count("Exchange") == 1
+
+
+def test_overlapping_areas_are_not_gathered_to_tell_pairs_apart(areas):
+    assert "Aggregate" not in plan(box_overlaps(areas))
