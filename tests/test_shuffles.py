@@ -1,11 +1,13 @@
 """Large tables are shuffled before their rows multiply, not after."""
 
 import datetime as dt
+import re
 
 import pytest
 
 from tilewise.operators import windows as win
 from tilewise.operators.areas import box_overlaps, reports_in_boxes
+from tilewise.operators.encounters import vehicle_encounters
 from tilewise.operators.journeys import area_travel_times
 from tilewise.operators.watched import watched_tile_counts, watched_tile_ring_counts
 
@@ -72,3 +74,8 @@ def test_a_vehicles_tiles_are_folded_before_they_are_shuffled(reports):
 
 def test_overlapping_areas_are_not_gathered_to_tell_pairs_apart(areas):
     assert "Aggregate" not in plan(box_overlaps(areas))
+
+
+def test_encounters_shuffle_only_place_and_time_of_a_report(reports):
+    fields = re.search(r"collect_list\(struct\(([^)]*)\)", plan(vehicle_encounters(reports))).group(1)
+    assert re.findall(r"(\w+)#", fields) == ["latitude", "longitude", "arrival_time"]

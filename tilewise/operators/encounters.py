@@ -12,6 +12,7 @@ from tilewise.operators.reports import distinct_reports
 from tilewise.operators.vehicles import EARTH_RADIUS_M
 
 REACH = 4  # sides of a cell, in greatest distances and time differences between a pair
+CELL_NUMBERS = 1 << 15  # in each of four directions, so that a cell's number fits in a long
 
 
 def one_spelling(vehicle_id: Column) -> Column:
@@ -34,25 +35,29 @@ def vehicle_encounters(reports: DataFrame, metres: float = 50.0, seconds: float
     """
     finite = lambda c: F.abs(c) < F.lit(math.inf)  # neither null nor NaN nor infinite
     used = reports.select("report_id", "id", "latitude", "longitude", "arrival_time").where(F.col("id").isNotNull() & finite("latitude") & finite("longitude"))
-    lat, lon = F.radians("latitude"), F.radians("longitude")
-    radius = F.lit(EARTH_RADIUS_M)
-    places = {"x": radius * F.cos(lat) * F.cos(lon), "y": radius * F.cos(lat) * F.sin(lon), "z": radius * F.sin(lat), "t": F.unix_micros("arrival_time") / 1e6}
-    sides = {name: REACH * (seconds if name == "t" else metres) for name in places}
-    points = distinct_reports(used).select(one_spelling(F.col("id")).alias("vehicle"), "latitude", "longitude", "arrival_time", *(v.alias(k) for k, v in places.items()))
-    cells = points
-    for name, side in sides.items():
+    sides = [REACH * metres] * 3 + [REACH * seconds]
+
+    def place(of: str = "") -> list[Column]:
+        lat, lon, radius = F.radians(f"{of}latitude"), F.radians(f"{of}longitude"), F.lit(EARTH_RADIUS_M)
+        return [radius * F.cos(lat) * F.cos(lon), radius * F.cos(lat) * F.sin(lon), radius * F.sin(lat), F.unix_micros(f"{of}arrival_time") / 1e6]
+
+    def cell(numbers: list[Column]) -> Column:
+        """One number for a cell. Far cells may share it, but never two that one report is entered in."""
+        return sum((F.pmod(n, F.lit(CELL_NUMBERS)) * F.lit(CELL_NUMBERS**i) for i, n in enumerate(numbers)), F.lit(0).cast("long"))
+
+    cells = distinct_reports(used).select(one_spelling(F.col("id")).alias("vehicle"), "latitude", "longitude", "arrival_time", *(v.alias(f"c{i}") for i, v in enumerate(place())))
+    for i, side in enumerate(sides):
         margin = side / REACH / 2 + 1e-3
-        cells = cells.withColumn(f"c{name}", F.explode(F.array_distinct(F.array(*(F.floor((F.col(name) + d) / side) for d in (-margin, margin))))))
-    keys = [f"c{name}" for name in places]
-    seen = cells.groupBy(*keys, "vehicle").agg(F.collect_list(F.struct("latitude", "longitude", "arrival_time", *places)).alias("seen"))
-    pairs = seen.withColumnsRenamed({"vehicle": "vehicle_a", "seen": "a"}).join(seen.withColumnsRenamed({"vehicle": "vehicle_b", "seen": "b"}), keys).where("vehicle_a < vehicle_b")
+        cells = cells.withColumn(f"c{i}", F.explode(F.array_distinct(F.array(*(F.floor((F.col(f"c{i}") + d) / side) for d in (-margin, margin))))))
+    cells = cells.select(cell([F.col(f"c{i}") for i in range(len(sides))]).alias("cell"), "vehicle", "latitude", "longitude", "arrival_time")
+    seen = cells.groupBy("cell", "vehicle").agg(F.collect_list(F.struct("latitude", "longitude", "arrival_time")).alias("seen"))
+    pairs = seen.withColumnsRenamed({"vehicle": "vehicle_a", "seen": "a"}).join(seen.withColumnsRenamed({"vehicle": "vehicle_b", "seen": "b"}), "cell").where("vehicle_a < vehicle_b")
     pairs = pairs.withColumn("a", F.explode("a")).withColumn("b", F.explode("b"))
-    halfway = [F.floor((F.col(f"a.{name}") + F.col(f"b.{name}")) / 2 / side) == F.col(f"c{name}") for name, side in sides.items()]
     apart = F.abs(F.unix_micros("a.arrival_time") - F.unix_micros("b.arrival_time"))
     near = pairs.where(apart <= round(seconds * 1e6))
-    for condition in halfway:
-        near = near.where(condition)
     near = near.withColumn("m", tf.haversine_m("a.latitude", "a.longitude", "b.latitude", "b.longitude", EARTH_RADIUS_M)).where(F.col("m") <= metres)
+    halfway = [F.floor((a + b) / 2 / side) for a, b, side in zip(place("a."), place("b."), sides)]
+    near = near.where(cell(halfway) == F.col("cell"))
     return near.groupBy("vehicle_a", "vehicle_b").agg(
         F.count("*").alias("contacts"), F.min(F.least("a.arrival_time", "b.arrival_time")).alias("first_at"),
         F.max(F.greatest("a.arrival_time", "b.arrival_time")).alias("last_at"), F.min("m").alias("closest_m"))
