@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from tilewise.operators import model
 from tilewise.operators import windows as win
 from tilewise.operators.areas import box_overlaps, reports_in_boxes
 from tilewise.operators.encounters import vehicle_encounters
@@ -79,3 +80,18 @@ def test_overlapping_areas_are_not_gathered_to_tell_pairs_apart(areas):
 def test_encounters_shuffle_only_place_and_time_of_a_report(reports):
     fields = re.search(r"collect_list\(struct\(([^)]*)\)", plan(vehicle_encounters(reports))).group(1)
     assert re.findall(r"(\w+)#", fields) == ["latitude", "longitude", "arrival_time"]
+
+
+def test_training_rows_are_dealt_to_more_tasks_the_more_there_are(spark, reports, monkeypatch):
+    class Dealt(Exception):
+        pass
+
+    class Learner:
+        def fit(self, rows):
+            raise Dealt(rows.rdd.getNumPartitions())
+
+    monkeypatch.setattr(model, "TASK_ROWS", 2)
+    monkeypatch.setattr(model, "_pipeline", Learner)
+    labelled = reports.selectExpr("*", "report_id % 2 = 0 AS predictable", "'1' AS route_id", "'r' AS run_id", "0.0D AS heading", "5 AS seconds_since_report")
+    with pytest.raises(Dealt, match="21"):
+        model.train_and_score(labelled, spark.createDataFrame([("1", "bus")], "route_id string, mode string"), "2027-01-01", "2027-01-01", "2027-01-02")

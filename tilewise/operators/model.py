@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tilewise.operators.reports import distinct_reports
 
 PRIOR_WEIGHT = 20.0
+TASK_ROWS = 250_000  # of the training span, at most about
 NUMERIC = ["route_rate", "vehicle_rate", "age", "stale", "negative_age", "heading_unknown", "run_missing"]
 CATEGORICAL = ["mode", "fleet_prefix"]
 
@@ -77,11 +78,18 @@ def train_and_score(reports: DataFrame, routes: DataFrame, train_until, score_fr
     r = distinct_reports(reports)
     t = F.col("arrival_time")
     train = _label(r.filter((t < F.lit(train_until).cast("timestamp")) & F.col("predictable").isNotNull()))
-    overall = train.agg(F.avg("label")).first()[0] or 0.0
+    overall, rows = train.agg(F.avg("label"), F.count("*")).first()
+    overall = overall or 0.0
     route_rates = _rates(train, "route_id", overall, "route_rate")
     vehicle_rates = _rates(train, "id", overall, "vehicle_rate")
-    train_x = features(train, routes, route_rates, vehicle_rates, overall)
-    model = _pipeline().fit(train_x)
+    # Each tree reads all rows again, as vectors that are much larger than the shuffled columns.
+    partitions = max(int(reports.sparkSession.conf.get("spark.sql.shuffle.partitions")), rows // TASK_ROWS + 1)
+    train_x = features(train, routes, route_rates, vehicle_rates, overall).repartition(partitions, "report_id")
+    train_x = train_x.select("label", *NUMERIC, *CATEGORICAL).persist()
+    try:
+        model = _pipeline().fit(train_x)
+    finally:
+        train_x.unpersist()
     if model_path:
         model.write().save(model_path)
     to_score = r.filter((t >= F.lit(score_from).cast("timestamp")) & (t < F.lit(score_until).cast("timestamp")))
