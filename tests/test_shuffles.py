@@ -11,6 +11,8 @@ from tilewise.operators.areas import box_overlaps, reports_in_boxes
 from tilewise.operators.encounters import vehicle_encounters
 from tilewise.operators.journeys import area_travel_times
 from tilewise.operators.watched import watched_tile_counts, watched_tile_ring_counts
+from tilewise.sources import sinks
+from tilewise.streaming import jobs
 
 AT = dt.datetime(2026, 5, 4, 6)
 
@@ -64,6 +66,21 @@ def test_tile_counts_take_one_shuffle(reports):
     assert plan(win.count_per_tile(reports)).count("Exchange") == 1
 
 
+def test_touched_tile_counts_take_one_shuffle(reports, tmp_path):
+    assert plan(jobs.touched_tile_counts(reports, str(tmp_path / "seen"), 0)).count("Exchange") == 1
+
+
+def test_seldom_overwritten_rows_are_not_sorted_before_they_are_shuffled(spark, tmp_path):
+    batches = [[("a", 1, 5), ("b", 1, None), (None, 1, 2), ("c", None, 3)], [("a", 1, 6), ("a", 1, 6), (None, 1, 4)]]
+    for n, rows in enumerate(batches):
+        sinks.append_keyed_batch(spark.createDataFrame(rows, "tile string, timestamp long, value long"), str(tmp_path), n)
+    table = sinks.read_keyed_table(spark, str(tmp_path), ["tile", "timestamp"], [], ["value"], few_versions=True)
+    below = plan(table).partition("Exchange")[2]
+    assert below and "Sort" not in below and "Aggregate" not in below
+    rows = [tuple(r) for r in table.collect()]
+    assert len(rows) == 4 and set(rows) == {("a", 1, 6), ("b", 1, None), (None, 1, 4), ("c", None, 3)}
+
+
 def test_sketches_are_not_shuffled(reports):
     assert plan(win.approx_count_per_tile(reports)).count("Exchange") == 1
 

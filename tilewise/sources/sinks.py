@@ -133,13 +133,19 @@ def _latest(versions: DataFrame, keys: list[str], order: list[str], values: list
 
 
 def read_keyed_table(spark: SparkSession, path: str, keys: list[str], order: list[str],
-                     columns: list[str] | None = None) -> DataFrame:
+                     columns: list[str] | None = None, few_versions: bool = False) -> DataFrame:
     """The current table: per key, the row with the greatest ``order`` (then ``batch_id``).
 
     ``order`` columns rank rows first, the batch id breaks remaining ties, so a
     later batch overwrites an equal version.
+
+    ``few_versions`` is for tables of many keys that are seldom overwritten. Their rows are shuffled as
+    they are: combining them first would sort all rows of a file and leave nearly as many.
     """
     versions = stored_versions(spark, path)
+    if few_versions:
+        # A fixed number: rows are stored so tightly that partitions joined by their size would hold too many.
+        versions = versions.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
     return _latest(versions, keys, order, columns or [c for c in versions.columns if c not in keys and c != "batch_id"])
 
 

@@ -213,7 +213,8 @@ def touched_tile_counts(reports: DataFrame, seen: str, batch_id: int, length_ms:
     found = recount.remembered(_used_tiles(reports, zoom), seen, "t_ms", length_ms, slide_ms, batch_id)
     if found is None:
         return None
-    counts = distinct_per_window(found[0], ["tile_code"], "id", "t_ms", length_ms, slide_ms, fresh="fresh")
+    counts = distinct_per_window(found[0], ["tile_code"], "id", "t_ms", length_ms, slide_ms, fresh="fresh",
+                                 together=["tile_code"], expand=lambda rows: rows)
     return counts.select(tf.quadkey_from_code("tile_code", zoom).alias("tile"), "value", "timestamp")
 
 

@@ -215,7 +215,7 @@ def upsert_tile_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = (stream.writeStream.foreachBatch(write)
          .option("checkpointLocation", f"{base}/checkpoint").trigger(**ONCE.options()).start())
     _run(q)
-    return sinks.read_keyed_table(spark, f"{base}/table", ["tile", "timestamp"], [], ["value"]).select(
+    return sinks.read_keyed_table(spark, f"{base}/table", ["tile", "timestamp"], [], ["value"], few_versions=True).select(
         "tile", "value", "timestamp")
 
 
