@@ -11,7 +11,7 @@ from tilewise.operators.reports import with_quadkey
 from tilewise.session import scratch_path
 from tilewise.sources import sinks, topics
 from tilewise.sources.tables import read_table, table_path
-from tilewise.streaming import jobs, replay
+from tilewise.streaming import jobs, recount, replay
 
 
 def _topic(spark, tables_dir, topic):
@@ -244,3 +244,23 @@ def test_touched_windows_are_counted_with_what_came_before(spark):
     assert counts(batch(("b", 11000)), 1) == late
     assert counts(batch(("b", 11000)), 1) == late  # repeated after a restart
     assert jobs.touched_tile_counts(batch(("a", 0)).limit(0), seen, 2) is None
+
+
+def test_remembering_works_a_batch_out_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def time(t):
+        worked_out.add(1)
+        return t
+
+    batch = lambda *rows: spark.createDataFrame(rows, "id string, t long").select("id", time("t").alias("t_ms"))
+    seen = scratch_path(spark, "remembered")
+    # The last time is so near to the next ten minutes that its windows reach into them.
+    past, _ = recount.remembered(batch(("a", 1000), ("a", 1500), (None, 1000), ("b", None), ("c", 599_999)), seen, "t_ms", 20000, 2000, 0)
+    assert worked_out.value == 5
+    rows = lambda found: sorted((r.id or "", r.t_ms, r.fresh) for r in found.collect())
+    assert rows(past) == [("", 0, True), ("a", 0, True), ("c", 598_000, True)]
+    past, _ = recount.remembered(batch(("d", 600_000)), seen, "t_ms", 20000, 2000, 1)
+    assert rows(past) == [("", 0, False), ("a", 0, False), ("c", 598_000, False), ("d", 600_000, True)]
+    assert recount.remembered(batch(("b", None)), seen, "t_ms", 20000, 2000, 2) is None

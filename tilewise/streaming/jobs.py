@@ -172,8 +172,12 @@ def republish_events(events: DataFrame, out: str | sinks.BatchWriter, topic: str
     return records
 
 
-def _start_recount(source: DataFrame, checkpoint: str, quarantine: str | None, trigger: Trigger, publish) -> StreamingQuery:
-    """Hands each batch's valid enriched events to ``publish``; the stream itself keeps no state."""
+def _start_recount(source: DataFrame, checkpoint: str, quarantine: str | None, trigger: Trigger, publish,
+                   reads_once: bool = False) -> StreamingQuery:
+    """Hands each batch's valid enriched events to ``publish``; the stream itself keeps no state.
+
+    A batch is held until it is done, unless ``publish`` reads it only once and nothing else does.
+    """
     decoded = countable(_decoded_stream(source, EVENTS_TOPIC))
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -181,8 +185,8 @@ def _start_recount(source: DataFrame, checkpoint: str, quarantine: str | None, t
         if quarantine:
             _quarantine(batch, quarantine, batch_id)
 
-    return (decoded.writeStream.foreachBatch(sinks.foreach_batch_writer(write))
-            .option("checkpointLocation", checkpoint).trigger(**trigger.options()).start())
+    writer = write if reads_once and not quarantine else sinks.foreach_batch_writer(write)
+    return decoded.writeStream.foreachBatch(writer).option("checkpointLocation", checkpoint).trigger(**trigger.options()).start()
 
 
 def start_count_per_tile(source: DataFrame, out_topic: str, checkpoint: str, length_ms: int = 20000,
@@ -201,7 +205,7 @@ def start_count_per_tile(source: DataFrame, out_topic: str, checkpoint: str, len
         counts = distinct_per_window(found[0], ["tile"], "id", "t_ms", length_ms, slide_ms, fresh="fresh")
         sinks.append_topic_batch(counts.select(F.to_json(F.struct("tile", "value", "timestamp")).alias("value")), out_topic, COUNTS_TOPIC, batch_id)
 
-    return _start_recount(source, checkpoint, quarantine, trigger, publish)
+    return _start_recount(source, checkpoint, quarantine, trigger, publish, reads_once=True)
 
 
 def touched_tile_counts(reports: DataFrame, seen: str, batch_id: int, length_ms: int = 20000, slide_ms: int = 2000,

@@ -10,7 +10,7 @@ no message will name any more can be removed by a storage rule.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tilewise.functions.timefn import check_window, slot, window_end_slots
@@ -30,16 +30,14 @@ def remembered(rows: DataFrame, seen: str, time: str, length_ms: int, slide_ms:
     k = check_window(length_ms, slide_ms)
     period = lambda s: slot(s * F.lit(slide_ms), period_ms)
     own = rows.withColumn("slot", slot(time, slide_ms)).drop(time).distinct()
-    slots = own.select("slot").distinct().persist()
-    try:
-        near = slots.select(F.explode(F.sequence(period(F.col("slot") - k + 1), period(F.col("slot") + k - 1))).alias("p")).distinct()
-        periods = sorted(r.p for r in near.collect())  # one a period of the batch's own times
-        if not periods:
-            return None
-    finally:
-        slots.unpersist()
     marked = own.withColumn("batch", F.lit(batch_id).cast("long"))
-    marked.withColumn("period", period(F.col("slot"))).write.mode("append").partitionBy("period").parquet(seen)
+    # Writing also tells which periods the windows reach into, so the batch is worked out once.
+    reach, near = Observation(), F.sequence(period(F.col("slot") - k + 1), period(F.col("slot") + k - 1))
+    stored = marked.withColumn("period", period(F.col("slot"))).observe(reach, F.collect_set(near).alias("near"))
+    stored.write.mode("append").partitionBy("period").parquet(seen)
+    periods = sorted({p for some in reach.get["near"] for p in some})
+    if not periods:
+        return None
     folders = f"{seen.rstrip('/')}/period={{{','.join(map(str, periods))}}}"
     past = rows.sparkSession.read.schema(marked.schema).parquet(folders)
     fresh = F.coalesce(F.col("batch") == batch_id, F.lit(False))  # rows stored without their batch are old
