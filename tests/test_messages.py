@@ -105,3 +105,17 @@ def test_schema_drift_and_summary(spark):
     assert drift == [("counts_per_tile", "x", 1)]
     summary = {r["problem"]: r["messages"] for r in msg.invalid_message_summary(df).collect()}
     assert summary == {"wrong_type": 1, "not_json": 1}
+
+
+def test_summary_checks_each_message_once(spark):
+    # Made-up messages, most of them broken on purpose; rows with the same offset are one message.
+    count = '{"tile": "1", "value": 1, "timestamp": 2}'
+    rows = [("counts_per_tile", 0, 0, count), ("counts_per_tile", 0, 1, None), ("counts_per_tile", 0, 1, None), ("counts_per_tile", 0, 2, "{}"),
+            ("counts_per_tile", None, None, ""), ("filled_tiles", 0, 0, '{"set": 1, "timestamp": 2}'), ("another", 0, 0, "x")]
+    log = spark.createDataFrame([(*r, None) for r in rows], "topic string, partition int, msg_offset long, value string, arrival_time timestamp")
+    summary = msg.invalid_message_summary(log)
+    plan = summary._jdf.queryExecution().executedPlan().toString()
+    assert "Filter CASE" not in plan  # a filter would check each message a second time
+    assert sorted(map(tuple, summary.collect())) == [
+        ("counts_per_tile", "missing_field", 1), ("counts_per_tile", "not_json", 2), ("filled_tiles", "wrong_type", 1)]
+    assert msg.invalid_message_summary(log.limit(1)).count() == 0

invalid_message_summary checks each message once instead of twice

Symptom: invalid_message_summary uses far more CPU than it takes to parse its messages.
Evidence: On ten times sf0.1 (600,000 messages) one stage took 272 of 280 CPU seconds. Its plan had the whole validity check copied into a filter, where every mention of a field parses the message again.
Fix: Valid messages are counted as a group of their own, which is left out after the count, so nothing is filtered before it.
Effect: at 1 GB of input CPU 1550 -> 246 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 135 -> 13 s, peak JVM execution memory of a task 252 -> 252 MB; at 6 GB of input CPU 8966 -> 808 s, shuffle 2.33 -> 2.33 GB, spill 0.00 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 255 -> 20 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 1658 -> 228 s, shuffle 0.39 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 143 -> 12 s, peak JVM execution memory of a task 252 -> 252 MB.

@@ -154,8 +154,11 @@ def invalid_message_summary(messages: DataFrame) -> DataFrame:
     flagged = parts[0]
     for p in parts[1:]:
         flagged = flagged.unionByName(p)
-    flagged = flagged.filter(F.col("problem").isNotNull())
-    return flagged.groupBy("topic", "problem").agg(F.count(F.lit(1)).alias("messages"))
+    # Valid messages make a group of their own that counts none. As a filter below the count, the whole
+    # check would run once more for each message, and parse it again for every field.
+    named = flagged.select("topic", F.coalesce("problem", F.lit("valid")).alias("problem"))
+    counts = named.groupBy("topic", "problem").agg(F.count_if(F.col("problem") != "valid").alias("messages"))
+    return counts.filter("messages > 0")
 
 
 def schema_drift_fields(messages: DataFrame) -> DataFrame:
